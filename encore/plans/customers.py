@@ -190,19 +190,24 @@ SELECT nb_purchases, count(*) AS customers FROM spend GROUP BY 1 ORDER BY 1
 """
 
 
-@report
-def segment_distribution(store: Store, medium: float | str = "39.00", high: float | str = "45.00") -> DataFrame:
-    """Count and one-decimal share of buying customers per segment: always High, Medium, Low."""
-    segments = customer_segments(store, medium=medium, high=high)
-    counts = segments.agg(*[F.count(F.when(F.col("segment") == s, ONE)).alias(s) for s in ("High", "Medium", "Low")],
+def segment_counts(segments: DataFrame) -> DataFrame:
+    """Exactly three rows, High, Medium, Low: customers per segment and their one-decimal share."""
+    labels = ("High", "Medium", "Low")
+    counts = segments.agg(*[F.count(F.when(F.col("segment") == s, ONE)).alias(s) for s in labels],
                           F.count(ONE).alias("_all"))
     rows = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(s).alias("segment"), F.col(s).alias("customers"))
-                               for i, s in enumerate(("High", "Medium", "Low"))])).alias("r")
+                               for i, s in enumerate(labels)])).alias("r")
     return (counts.select(rows, "_all")
             .select("r.i", "r.segment", "r.customers", pct("r.customers", "_all", scale=1).alias("percentage"))
             .orderBy("i").drop("i"))
 
 
+@report
+def segment_distribution(store: Store, medium: float | str = "39.00", high: float | str = "45.00") -> DataFrame:
+    """Count and one-decimal share of buying customers per segment: always High, Medium, Low."""
+    return segment_counts(customer_segments(store, medium=medium, high=high))
+
+
 SEGMENT_DISTRIBUTION_SQL = f"""
 WITH {Q.SPEND},
 s AS (SELECT CASE WHEN spend > 45.00 THEN 'High' WHEN spend >= 39.00 THEN 'Medium' ELSE 'Low' END AS segment FROM spend),
