@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.measures import money, month_label
 from encore.plans.base import report
-from encore.plans.common import ONE, buyer_spend
+from encore.plans.common import one, buyer_spend
 from encore.sources.store import Store
 
 # HyperLogLog++ relative standard deviation: 1%, so a 5% error is five deviations away.
@@ -43,8 +43,8 @@ def approx_heavy_tracks(store: Store, share: float = 0.01) -> DataFrame:
     any error allowance.  The line total is a scalar subquery, computed once.
     """
     lines = store.lines("track_id")
-    per_track = lines.groupBy("track_id").agg(F.count(ONE).alias("est_lines"))
-    total = lines.select(F.count(ONE)).scalar()
+    per_track = lines.groupBy("track_id").agg(F.count(one()).alias("est_lines"))
+    total = lines.select(F.count(one())).scalar()
     return per_track.where(F.col("est_lines") >= total * F.lit(share)).orderBy(F.desc("est_lines"), "track_id")
 
 

@@ -20,7 +20,7 @@ from encore.operators.joins import lookup_join
 from encore.operators.pairs import basket_sets, pair_counts
 from encore.operators.ranking import rank_desc
 from encore.plans.base import report
-from encore.plans.common import ONE, track_sales, tracks_with_artist, tracks_with_genre
+from encore.plans.common import one, track_sales, tracks_with_artist, tracks_with_genre
 from encore.sources.store import Store
 
 NON_MUSIC = ("Video Episodes", "Audio Drama")
@@ -86,7 +86,7 @@ def artist_efficiency(store: Store, min_tracks: int = 5, n: int = 10) -> DataFra
     """Artists (by id) with the highest mean line revenue per sold track, among those with ``min_tracks`` sold."""
     sales = track_sales(store).join(tracks_with_artist(store), "track_id")
     per = sales.groupBy("artist_id", "artist").agg(
-        F.count(ONE).alias("tracks_in_catalog"), money(F.sum("revenue")).alias("total_revenue"))
+        F.count(one()).alias("tracks_in_catalog"), money(F.sum("revenue")).alias("total_revenue"))
     return (per.where(F.col("tracks_in_catalog") >= min_tracks)
             .withColumn("avg_revenue_per_track", rounded_ratio("total_revenue", "tracks_in_catalog"))
             .orderBy(F.desc_nulls_last("avg_revenue_per_track"), F.asc_nulls_first("artist"), "artist_id")
@@ -113,7 +113,7 @@ def _album_titles(store: Store) -> DataFrame:
 def top_album_by_unique_tracks(store: Store, n: int = 1) -> DataFrame:
     """The ``n`` album titles with the most different tracks sold (shared titles merge)."""
     sold = track_sales(store).select("track_id").join(_album_titles(store), "track_id")
-    return (sold.groupBy(F.col("title").alias("album")).agg(F.count(ONE).alias("tracks_purchased"))
+    return (sold.groupBy(F.col("title").alias("album")).agg(F.count(one()).alias("tracks_purchased"))
             .orderBy(F.desc("tracks_purchased"), F.asc_nulls_first("album")).limit(n))
 
 
@@ -166,8 +166,8 @@ def _with_sold_flag(tracks: DataFrame, store: Store) -> DataFrame:
 def unsold_track_share(store: Store) -> DataFrame:
     """One row: catalogue size, never-sold tracks and their percentage."""
     flagged = _with_sold_flag(store.track.select("track_id"), store)
-    counts = flagged.agg(F.count(ONE).alias("total_tracks"),
-                         F.count(F.when(~F.col("sold"), ONE)).alias("never_purchased_tracks"))
+    counts = flagged.agg(F.count(one()).alias("total_tracks"),
+                         F.count(F.when(~F.col("sold"), one())).alias("never_purchased_tracks"))
     return counts.withColumn("pct_never_purchased", pct("never_purchased_tracks", "total_tracks"))
 
 
@@ -213,8 +213,8 @@ def genre_pair_affinity(store: Store) -> DataFrame:
     """Support, confidence and lift of every pair of genres bought on one invoice."""
     sets = basket_sets(invoice_genres(store), "invoice_id", "genre")
     pairs = pair_counts(sets, "genre_1", "genre_2", "together")
-    support = sets.select(F.explode("items").alias("genre")).groupBy("genre").agg(F.count(ONE).alias("support"))
-    n_baskets = sets.select(F.count(ONE)).scalar()
+    support = sets.select(F.explode("items").alias("genre")).groupBy("genre").agg(F.count(one()).alias("support"))
+    n_baskets = sets.select(F.count(one())).scalar()
     s1 = support.select(F.col("genre").alias("genre_1"), F.col("support").alias("support_1"))
     s2 = support.select(F.col("genre").alias("genre_2"), F.col("support").alias("support_2"))
     joined = pairs.join(s1, "genre_1").join(s2, "genre_2")
@@ -246,11 +246,11 @@ def artist_lead(store: Store) -> DataFrame:
     # Two rows at most: ordering them in one task is free.
     ranked = top2.withColumn("_i", F.row_number().over(Window.orderBy(F.desc_nulls_last("revenue"), F.asc_nulls_first("artist"))))
     first, second = F.col("_i") == 1, F.col("_i") == 2
-    one = ranked.agg(
-        F.count(ONE).alias("_n"),
+    summary = ranked.agg(
+        F.count(one()).alias("_n"),
         F.max(F.when(first, F.col("artist"))).alias("artist"), F.max(F.when(second, F.col("artist"))).alias("runner_up"),
         F.max(F.when(first, F.col("revenue"))).alias("_r1"), F.max(F.when(second, F.col("revenue"))).alias("_r2"))
-    return one.where(F.col("_n") == 2).select(
+    return summary.where(F.col("_n") == 2).select(
         "artist", "runner_up", pct(F.col("_r1") - F.col("_r2"), F.col("_r2")).alias("pct_lead"))
 
 
@@ -346,7 +346,7 @@ def unsold_by_artist(store: Store) -> DataFrame:
     """Per artist id: catalogue tracks, never-sold tracks and the unsold share."""
     flagged = _with_sold_flag(tracks_with_artist(store).select("track_id", "artist_id", "artist"), store)
     per = flagged.groupBy("artist_id", "artist").agg(
-        F.count(ONE).alias("tracks"), F.count(F.when(~F.col("sold"), ONE)).alias("unsold_tracks"))
+        F.count(one()).alias("tracks"), F.count(F.when(~F.col("sold"), one())).alias("unsold_tracks"))
     return per.select("artist_id", F.col("artist").alias("artist_name"), "tracks", "unsold_tracks",
                       pct("unsold_tracks", "tracks").alias("pct_unsold"))
 
@@ -364,7 +364,7 @@ FROM f GROUP BY 1, 2
 def genre_catalog_coverage(store: Store) -> DataFrame:
     """Per genre name: catalogue tracks, tracks sold at least once and the sold share."""
     flagged = _with_sold_flag(tracks_with_genre(store).select("track_id", "genre"), store)
-    per = flagged.groupBy("genre").agg(F.count(ONE).alias("tracks"), F.count(F.when(F.col("sold"), ONE)).alias("sold_tracks"))
+    per = flagged.groupBy("genre").agg(F.count(one()).alias("tracks"), F.count(F.when(F.col("sold"), one())).alias("sold_tracks"))
     return per.withColumn("pct_sold", pct("sold_tracks", "tracks"))
 
 

@@ -16,14 +16,16 @@ from encore.functions.measures import amount, full_name, money, month_label
 from encore.operators.joins import lookup_join
 from encore.sources.store import Store
 
-ONE = F.lit(1)
+def one():
+    """The literal 1, for counting rows."""
+    return F.lit(1)
 
 
 def monthly_header(store: Store) -> DataFrame:
     """Header revenue per yyyy-MM month: date_month, invoices, revenue (NULL when all totals are)."""
     inv = store.invoices("invoice_date", "total")
     return inv.groupBy(month_label("invoice_date").alias("date_month")).agg(
-        F.count(ONE).alias("invoices"), money(F.sum("total")).alias("revenue"))
+        F.count(one()).alias("invoices"), money(F.sum("total")).alias("revenue"))
 
 
 def line_totals(store: Store) -> DataFrame:
@@ -35,7 +37,7 @@ def line_totals(store: Store) -> DataFrame:
     """
     lines = store.lines_by_invoice("unit_price", "quantity")
     return lines.groupBy("invoice_id").agg(
-        F.count(ONE).alias("nb_lines"),
+        F.count(one()).alias("nb_lines"),
         F.sum(amount()).alias("revenue"),
         F.sum(F.coalesce(amount(), F.lit(0))).alias("revenue_or_zero"))
 
@@ -51,7 +53,7 @@ def buyer_spend(store: Store, *buyer_columns: str) -> DataFrame:
     per = (store.invoices("customer_id", "total")
            .where(F.col("customer_id").isNotNull())
            .groupBy("customer_id")
-           .agg(F.count(ONE).alias("nb_purchases"), F.sum("total").alias("spend"),
+           .agg(F.count(one()).alias("nb_purchases"), F.sum("total").alias("spend"),
                 F.count("total").alias("nb_totals")))
     cols = ["customer_id", "first_name", "last_name", *[c for c in buyer_columns if c not in ("first_name", "last_name")]]
     buyers = store.buyer.select(*cols)
@@ -67,7 +69,7 @@ def track_sales(store: Store) -> DataFrame:
     """
     lines = store.lines("track_id", "unit_price", "quantity")
     return lines.groupBy("track_id").agg(
-        F.count(ONE).alias("lines"), F.sum("quantity").alias("units"), F.sum(amount()).alias("revenue"))
+        F.count(one()).alias("lines"), F.sum("quantity").alias("units"), F.sum(amount()).alias("revenue"))
 
 
 def tracks_with_artist(store: Store) -> DataFrame:

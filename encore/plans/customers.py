@@ -19,7 +19,7 @@ from encore.operators.joins import lookup_join
 from encore.operators.ranking import rank_desc, row_position
 from encore.operators.series import max_consecutive_gap, micros
 from encore.plans.base import report
-from encore.plans.common import ONE, buyer_spend
+from encore.plans.common import one, buyer_spend
 from encore.sources.store import Store
 
 MICROS_PER_DAY = 86_400_000_000
@@ -142,7 +142,7 @@ def buyer_genres(store: Store) -> DataFrame:
 def customer_genre_diversity(store: Store, n: int = 10) -> DataFrame:
     """The ``n`` customer names whose purchases span the most genres (namesakes add up)."""
     pairs = buyer_genres(store)
-    return (pairs.groupBy(full_name().alias("name")).agg(F.count(ONE).alias("nb_genres"))
+    return (pairs.groupBy(full_name().alias("name")).agg(F.count(one()).alias("nb_genres"))
             .orderBy(F.desc("nb_genres"), F.asc_nulls_first("name")).limit(n))
 
 
@@ -164,7 +164,7 @@ def high_spender_mix(store: Store, high: float | str = "45.00") -> DataFrame:
     is_high = F.col("spend") > high
     return (spend.groupBy("country").agg(
         money(F.coalesce(F.sum(F.when(is_high, F.col("spend"))), F.lit(0))).alias("high_revenue"),
-        F.count(F.when(is_high, ONE)).alias("_high"), F.count(ONE).alias("_all"))
+        F.count(F.when(is_high, one())).alias("_high"), F.count(one()).alias("_all"))
         .select("country", "high_revenue", pct("_high", "_all").alias("pct_high_customers"))
         .orderBy(F.desc("high_revenue"), F.asc_nulls_first("country")))
 
@@ -181,7 +181,7 @@ FROM spend GROUP BY country ORDER BY high_revenue DESC, country NULLS FIRST
 def purchase_frequency(store: Store) -> DataFrame:
     """How many buyers made each number of purchases."""
     spend = buyer_spend(store)
-    return spend.groupBy("nb_purchases").agg(F.count(ONE).alias("customers")).orderBy("nb_purchases")
+    return spend.groupBy("nb_purchases").agg(F.count(one()).alias("customers")).orderBy("nb_purchases")
 
 
 PURCHASE_FREQUENCY_SQL = f"""
@@ -193,8 +193,8 @@ SELECT nb_purchases, count(*) AS customers FROM spend GROUP BY 1 ORDER BY 1
 def segment_counts(segments: DataFrame) -> DataFrame:
     """Exactly three rows, High, Medium, Low: customers per segment and their one-decimal share."""
     labels = ("High", "Medium", "Low")
-    counts = segments.agg(*[F.count(F.when(F.col("segment") == s, ONE)).alias(s) for s in labels],
-                          F.count(ONE).alias("_all"))
+    counts = segments.agg(*[F.count(F.when(F.col("segment") == s, one())).alias(s) for s in labels],
+                          F.count(one()).alias("_all"))
     rows = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(s).alias("segment"), F.col(s).alias("customers"))
                                for i, s in enumerate(labels)])).alias("r")
     return (counts.select(rows, "_all")
@@ -233,7 +233,7 @@ def customer_rfm(store: Store, as_of: str | dt.datetime = "2026-01-01 00:00:00")
     cutoff = _ts(as_of)
     inv = buyer_invoices(store, "invoice_date", "total").where(F.col("invoice_date") < cutoff)
     per = inv.groupBy("customer_id").agg(
-        F.max("invoice_date").alias("last_invoice_date"), F.count(ONE).alias("frequency"),
+        F.max("invoice_date").alias("last_invoice_date"), F.count(one()).alias("frequency"),
         money(F.sum("total")).alias("monetary"))
     recency = F.floor(F.timestamp_diff("MICROSECOND", F.col("last_invoice_date"), cutoff) / MICROS_PER_DAY)
     return per.select("customer_id", "last_invoice_date", recency.cast("long").alias("recency_days"),
@@ -263,7 +263,7 @@ def cohort_retention(store: Store) -> DataFrame:
     first = F.min("m").over(Window.partitionBy("customer_id"))
     active = active.withColumn("c", first)
     counts = (active.groupBy("c", (F.col("m") - F.col("c")).alias("months_since"))
-              .agg(F.count(ONE).alias("active_customers")))
+              .agg(F.count(one()).alias("active_customers")))
     sizes = counts.where(F.col("months_since") == 0).select("c", F.col("active_customers").alias("cohort_size"))
     label = F.format_string("%04d-%02d", F.floor(F.col("c") / 12).cast("int"), (F.col("c") % 12 + 1).cast("int"))
     return (counts.join(sizes, "c")
@@ -292,7 +292,7 @@ def lapsed_customers(store: Store, as_of: str = "2025-07-01 00:00:00",
     """Buyers with purchases before ``as_of`` but none from ``quiet_from`` on."""
     inv = buyer_invoices(store, "invoice_date", "total").where(F.col("invoice_date") < _ts(as_of))
     per = inv.groupBy("customer_id").agg(
-        F.max("invoice_date").alias("last_invoice_date"), F.count(ONE).alias("nb_purchases"),
+        F.max("invoice_date").alias("last_invoice_date"), F.count(one()).alias("nb_purchases"),
         money(F.sum("total")).alias("total_spending"))
     lapsed = per.where(F.col("last_invoice_date") < _ts(quiet_from))
     names = store.buyer.select("customer_id", full_name().alias("customer_name"))
@@ -317,7 +317,7 @@ def purchase_interval_stats(store: Store) -> DataFrame:
     """Per repeat buyer: purchases, mean days between purchases and the longest gap in days."""
     inv = buyer_invoices(store, "invoice_date")
     per = inv.groupBy("customer_id").agg(
-        F.count(ONE).alias("nb_purchases"),
+        F.count(one()).alias("nb_purchases"),
         F.timestamp_diff("MICROSECOND", F.min("invoice_date"), F.max("invoice_date")).alias("_span"))
     repeat = per.where(F.col("nb_purchases") >= 2)
     gaps = max_consecutive_gap(inv.join(repeat.select("customer_id"), "customer_id", "left_semi"),
@@ -349,7 +349,7 @@ def namesake_customers(store: Store) -> DataFrame:
         "customer_id", F.lower(F.trim("first_name")).alias("first_name"), F.lower(F.trim("last_name")).alias("last_name"))
     names = names.where(F.col("first_name").isNotNull() & F.col("last_name").isNotNull())
     groups = names.groupBy("first_name", "last_name").agg(
-        F.count(ONE).alias("customers"), F.array_sort(F.collect_list("customer_id")).alias("customer_ids"))
+        F.count(one()).alias("customers"), F.array_sort(F.collect_list("customer_id")).alias("customer_ids"))
     return groups.where(F.col("customers") >= 2)
 
 
@@ -365,9 +365,9 @@ def top_customer_share(store: Store) -> DataFrame:
     """Share of header revenue from each tenth of buying customers, biggest spenders first."""
     spend = buyer_spend(store).select("customer_id", money(F.coalesce("spend", F.lit(0))).alias("spend"))
     placed = row_position(spend, "spend", "customer_id", out="pos", spread=["customer_id"])
-    n = spend.select(F.count(ONE)).scalar()
+    n = spend.select(F.count(one())).scalar()
     decile = F.call_function("div", F.col("pos") * 10 + n - 1, n).cast("int")
-    per = placed.groupBy(decile.alias("decile")).agg(F.count(ONE).alias("customers"),
+    per = placed.groupBy(decile.alias("decile")).agg(F.count(one()).alias("customers"),
                                                      money(F.sum("spend")).alias("revenue"))
     total = F.sum("revenue").over(Window.partitionBy())
     running = F.sum("revenue").over(Window.orderBy("decile").rowsBetween(Window.unboundedPreceding, 0))

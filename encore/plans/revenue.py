@@ -15,11 +15,13 @@ from encore.functions.measures import (
     amount, mean_rounded, money, month_label, month_name, pct, rounded_ratio, year_label,
 )
 from encore.plans.base import report
-from encore.plans.common import ONE, buyer_spend, line_totals, monthly_header
+from encore.plans.common import one, buyer_spend, line_totals, monthly_header
 from encore.sources.store import Store
 
-# Months and years are few (one row each), so windows over them are small.
-_BY_MONTH = Window.orderBy("date_month")
+
+def _by_month():
+    """Months are few (one row each), so a window over all of them is small."""
+    return Window.orderBy("date_month")
 
 
 @report
@@ -46,7 +48,7 @@ GROUP BY 1 ORDER BY 1
 def cumulative_revenue(store: Store) -> DataFrame:
     """Header revenue per month and its running total across all months, oldest first."""
     monthly = monthly_header(store)
-    running = _BY_MONTH.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = _by_month().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (monthly.select("date_month", "revenue",
                            money(F.sum("revenue").over(running)).alias("cumulative_revenue"))
             .orderBy("date_month"))
@@ -64,7 +66,7 @@ FROM monthly ORDER BY date_month
 @report
 def month_over_month(store: Store) -> DataFrame:
     """Change in header revenue from the previous month that had sales, absolute and in percent."""
-    monthly = monthly_header(store).withColumn("prev_month_revenue", F.lag("revenue").over(_BY_MONTH))
+    monthly = monthly_header(store).withColumn("prev_month_revenue", F.lag("revenue").over(_by_month()))
     diff = money(F.col("revenue") - F.col("prev_month_revenue"))
     return (monthly.select("date_month", "revenue", "prev_month_revenue", diff.alias("abs_change"))
             .withColumn("pct_change", pct("abs_change", "prev_month_revenue"))
@@ -175,7 +177,7 @@ def yearly_coverage(store: Store) -> DataFrame:
     """Per year: months with sales, header revenue, and the weakest and strongest month."""
     monthly = monthly_header(store).withColumn("date_year", F.substring("date_month", 1, 4))
     return (monthly.groupBy("date_year").agg(
-        F.count(ONE).alias("active_months"), money(F.sum("revenue")).alias("revenue"),
+        F.count(one()).alias("active_months"), money(F.sum("revenue")).alias("revenue"),
         F.min("revenue").alias("min_month_revenue"), F.max("revenue").alias("max_month_revenue"))
         .orderBy("date_year"))
 
@@ -273,7 +275,7 @@ def rolling_3_month_revenue(store: Store) -> DataFrame:
     ).select(F.date_format("d", "yyyy-MM").alias("date_month"))
     filled = calendar.join(monthly, "date_month", "left").select(
         "date_month", money(F.coalesce("revenue", F.lit(0))).alias("revenue"))
-    window = _BY_MONTH.rowsBetween(-2, Window.currentRow)
+    window = _by_month().rowsBetween(-2, Window.currentRow)
     return filled.withColumn("rolling_3", money(F.sum("revenue").over(window))).orderBy("date_month")
 
 
@@ -303,8 +305,8 @@ def new_vs_returning_revenue(store: Store) -> DataFrame:
     flagged = per.withColumn("is_new", F.col("date_month") == first)
     zero = F.lit(0)
     return (flagged.groupBy("date_month").agg(
-        F.count(F.when(F.col("is_new"), ONE)).alias("new_customers"),
-        F.count(F.when(~F.col("is_new"), ONE)).alias("returning_customers"),
+        F.count(F.when(F.col("is_new"), one())).alias("new_customers"),
+        F.count(F.when(~F.col("is_new"), one())).alias("returning_customers"),
         money(F.coalesce(F.sum(F.when(F.col("is_new"), F.col("revenue"))), zero)).alias("new_revenue"),
         money(F.coalesce(F.sum(F.when(~F.col("is_new"), F.col("revenue"))), zero)).alias("returning_revenue"))
         .orderBy("date_month"))
@@ -330,7 +332,7 @@ def basket_size_distribution(store: Store) -> DataFrame:
     invoices = store.invoices("total")
     sized = invoices.join(per_invoice, "invoice_id", "left").withColumn(
         "nb_lines", F.coalesce("nb_lines", F.lit(0)).cast("long"))
-    return (sized.groupBy("nb_lines").agg(F.count(ONE).alias("invoices"), money(F.sum("total")).alias("revenue"))
+    return (sized.groupBy("nb_lines").agg(F.count(one()).alias("invoices"), money(F.sum("total")).alias("revenue"))
             .orderBy("nb_lines"))
 
 
@@ -347,7 +349,7 @@ def price_point_mix(store: Store) -> DataFrame:
     """Lines, units and line revenue at each charged unit price, NULL price first."""
     lines = store.lines("unit_price", "quantity")
     return (lines.groupBy("unit_price").agg(
-        F.count(ONE).alias("lines"), F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("units"),
+        F.count(one()).alias("lines"), F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("units"),
         money(F.sum(amount())).alias("revenue"))
         .orderBy(F.asc_nulls_first("unit_price")))
 
@@ -369,7 +371,7 @@ def billing_country_mismatch(store: Store) -> DataFrame:
     """Invoices billed to a country other than the buyer's, per (billing country, buyer country)."""
     inv = store.invoices("customer_id", "billing_country", "total").where(F.col("customer_id").isNotNull())
     per = inv.groupBy("customer_id", "billing_country").agg(
-        F.count(ONE).alias("invoices"), F.sum("total").alias("revenue"))
+        F.count(one()).alias("invoices"), F.sum("total").alias("revenue"))
     joined = per.join(store.buyer.select("customer_id", "country"), "customer_id")
     mismatched = joined.where(F.col("billing_country").isNull()
                               | (_comparable("billing_country") != _comparable("country")))

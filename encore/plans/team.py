@@ -10,7 +10,7 @@ from encore.functions.measures import full_name, money, month_label, rounded_rat
 from encore.operators.hierarchy import ancestors
 from encore.operators.ranking import rank_desc
 from encore.plans.base import report
-from encore.plans.common import ONE, buyer_spend
+from encore.plans.common import one, buyer_spend
 from encore.sources.store import Store
 
 
@@ -47,7 +47,7 @@ def rep_portfolio(store: Store) -> DataFrame:
               .where(F.col("employee_id").isNotNull())
               .join(per_buyer.withColumn("active", F.lit(True)), "customer_id", "left"))
     per_rep = buyers.groupBy("employee_id").agg(
-        F.count(ONE).alias("assigned_customers"), F.count("active").alias("active_customers"),
+        F.count(one()).alias("assigned_customers"), F.count("active").alias("active_customers"),
         F.sum("spend").alias("revenue"))
     out = store.employee.select("employee_id").join(per_rep, "employee_id", "left")
     return out.select(
@@ -110,7 +110,7 @@ def rep_hierarchy_revenue(store: Store) -> DataFrame:
     team = (links.where(F.col("employee_id") != F.col("ancestor"))
             .join(own_all, "employee_id")
             .groupBy(F.col("ancestor").alias("employee_id"))
-            .agg(F.count(ONE).alias("team_size"), F.sum("own").alias("team_own")))
+            .agg(F.count(one()).alias("team_size"), F.sum("own").alias("team_own")))
     out = (own_all.join(depth, "employee_id", "left").join(in_loop, "employee_id", "left")
            .join(team, "employee_id", "left"))
     return out.select(
