@@ -20,6 +20,10 @@ to one task.  Here a rank is computed from its definition instead:
 4. Join the ranks back on (group, value) with a salted join, so a hot value is
    spread over many tasks.
 
+The quantiles are a separate job, so by default the input is first written as
+a reliable checkpoint: the (usually expensive) plan that produced it runs
+once, not once for the quantiles and again for the ranks.
+
 NULL values rank after every non-NULL value of their group and tie together.
 """
 
@@ -31,6 +35,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.operators.joins import lookup_join
+from encore.sources.checkpoints import cut_lineage
 
 DEFAULT_BUCKETS = 64
 
@@ -65,9 +70,12 @@ def bucket_of(column: str | Column, bounds: Sequence[float]) -> Column:
 
 
 def rank_desc(df: DataFrame, value: str, by: Sequence[str] = (), out: str = "rank",
-              buckets: int = DEFAULT_BUCKETS, spread: Sequence[str] | None = None) -> DataFrame:
+              buckets: int = DEFAULT_BUCKETS, spread: Sequence[str] | None = None,
+              materialize: bool = True) -> DataFrame:
     """``df`` plus ``out``: RANK() OVER (PARTITION BY by ORDER BY value DESC NULLS LAST), as bigint."""
     by = list(by)
+    if materialize:
+        df = cut_lineage(df)
     keys = [*by, value]
     hist = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     bounds = quantile_bounds(hist, value, buckets)
@@ -95,7 +103,7 @@ def row_position(df: DataFrame, value: str, tiebreak: str, out: str = "position"
     the rows tied with it.  Ties are split into buckets of the tie-break, so a
     value shared by a third of all rows is still spread over many tasks.
     """
-    ranked = rank_desc(df, value, out="_rank", buckets=buckets, spread=spread)
+    ranked = cut_lineage(rank_desc(df, value, out="_rank", buckets=buckets, spread=spread))
     tb_bounds = quantile_bounds(ranked, tiebreak, buckets)
     ranked = ranked.withColumn("_tb", bucket_of(tiebreak, tb_bounds))
 

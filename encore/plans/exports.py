@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from encore.plans import catalog, charts, customers, revenue, team
@@ -63,15 +65,31 @@ def _conform(df: DataFrame, ddl: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
-def export_reports(store: Store, folder: str) -> DataFrame:
+# Independent reports are submitted as concurrent Spark jobs; the scheduler interleaves their
+# tasks, which keeps executors busy while small reports wait on their final single-task stages.
+PARALLEL_JOBS = 4
+
+
+def write_counted(df: DataFrame, write) -> int:
+    """Run ``write(df)`` and return the number of rows written, counted during the write itself."""
+    seen = Observation()
+    write(df.observe(seen, F.count(F.lit(1)).alias("rows")))
+    return seen.get["rows"]
+
+
+def _in_parallel(jobs, parallel: int) -> list:
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        return list(pool.map(lambda job: job(), jobs))
+
+
+def export_reports(store: Store, folder: str, parallel: int = PARALLEL_JOBS) -> DataFrame:
     """Write each standard report to ``folder``/<report> and return (report, rows) per report."""
-    spark = store.spark
-    counts = []
-    for name, (fn, ddl) in STANDARD_REPORTS.items():
-        path = f"{folder}/{name}"
-        write_report_csv(_conform(fn(store), ddl), path)
-        counts.append((name, read_report_csv(spark, path, ddl).count()))
-    return spark.createDataFrame(counts, "report string, rows bigint")
+
+    def job(name, fn, ddl):
+        return lambda: (name, write_counted(_conform(fn(store), ddl), lambda df: write_report_csv(df, f"{folder}/{name}")))
+
+    counts = _in_parallel([job(name, fn, ddl) for name, (fn, ddl) in STANDARD_REPORTS.items()], parallel)
+    return store.spark.createDataFrame(counts, "report string, rows bigint")
 
 
 def report_export(spark: SparkSession, path: str) -> DataFrame:
@@ -100,13 +118,14 @@ def chart_datasets(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     }
 
 
-def refresh_charts(spark: SparkSession, export_folder: str, chart_folder: str) -> DataFrame:
+def refresh_charts(spark: SparkSession, export_folder: str, chart_folder: str,
+                   parallel: int = PARALLEL_JOBS) -> DataFrame:
     """Write each chart dataset to ``chart_folder``/<chart> and return (chart, rows) per chart."""
-    counts = []
-    for name, df in chart_datasets(spark, export_folder).items():
-        out = f"{chart_folder}/{name}"
-        df.write.mode("overwrite").parquet(out)
-        counts.append((name, spark.read.parquet(out).count()))
+
+    def job(name, df):
+        return lambda: (name, write_counted(df, lambda d: d.write.mode("overwrite").parquet(f"{chart_folder}/{name}")))
+
+    counts = _in_parallel([job(name, df) for name, df in chart_datasets(spark, export_folder).items()], parallel)
     return spark.createDataFrame(counts, "chart string, rows bigint")
 
 
