@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions import sqltext as Q
-from encore.functions.measures import money, pct, rounded_ratio
+from encore.functions.measures import amount, money, month_label, pct, rounded_ratio
 from encore.operators.joins import lookup_join
 from encore.operators.pairs import basket_sets, pair_counts
 from encore.operators.ranking import rank_desc
@@ -393,3 +393,48 @@ SELECT a.track_id AS track_1, b.track_id AS track_2, count(*) AS together
 FROM it a JOIN it b ON a.invoice_id = b.invoice_id AND a.track_id < b.track_id
 GROUP BY 1, 2 ORDER BY together DESC, track_1, track_2 LIMIT 100
 """
+
+
+@report
+def genre_monthly_revenue(store: Store) -> DataFrame:
+    """Line revenue and distinct lines per genre name and month of sale."""
+    lines = store.lines_by_invoice("track_id", "unit_price", "quantity")
+    dated = lines.join(store.invoices("invoice_date"), "invoice_id")
+    # One row per (month, track) before the genre lookup: a best-selling track is combined map-side.
+    per_track = dated.groupBy(month_label().alias("date_month"), "track_id").agg(
+        F.count(one()).alias("lines"), F.sum(amount()).alias("revenue"))
+    with_genre = per_track.join(tracks_with_genre(store).select("track_id", "genre"), "track_id")
+    return (with_genre.groupBy("genre", "date_month")
+            .agg(F.sum("lines").alias("lines"), money(F.sum("revenue")).alias("revenue"))
+            .orderBy("genre", "date_month"))
+
+
+GENRE_MONTHLY_REVENUE_SQL = f"""
+WITH {Q.INVOICES}, {Q.LINES}
+SELECT g.name AS genre, strftime(i.invoice_date, '%Y-%m') AS date_month, count(*) AS lines,
+       CAST(sum(l.unit_price * l.quantity) AS DECIMAL(20,2)) AS revenue
+FROM ln l JOIN inv i ON l.invoice_id = i.invoice_id JOIN track t ON l.track_id = t.track_id
+JOIN genre g ON t.genre_id = g.genre_id
+GROUP BY 1, 2
+"""
+
+
+@report
+def media_type_mix(store: Store) -> DataFrame:
+    """Catalogue tracks, tracks sold, distinct lines, units and line revenue per media format code."""
+    sales = track_sales(store)
+    tracks = store.track.select("track_id", "media_type_id").join(sales, "track_id", "left")
+    return (tracks.groupBy("media_type_id").agg(
+        F.count(one()).alias("tracks"), F.count("lines").alias("sold_tracks"),
+        F.coalesce(F.sum("lines"), F.lit(0)).alias("lines"),
+        F.coalesce(F.sum("units"), F.lit(0)).cast("long").alias("units"),
+        money(F.sum("revenue")).alias("revenue"))
+        .orderBy(F.asc_nulls_first("media_type_id")))
+
+
+MEDIA_TYPE_MIX_SQL = f"""
+WITH {_ARTIST_SALES}
+SELECT t.media_type_id, count(*) AS tracks, count(s.lines) AS sold_tracks, coalesce(sum(s.lines), 0) AS lines,
+       CAST(coalesce(sum(s.units), 0) AS BIGINT) AS units, CAST(sum(s.revenue) AS DECIMAL(20,2)) AS revenue
+FROM track t LEFT JOIN s ON t.track_id = s.track_id GROUP BY 1 ORDER BY 1 NULLS FIRST
+"""

@@ -386,3 +386,21 @@ SELECT decile, customers, revenue,
          AS cumulative_pct
 FROM d ORDER BY decile
 """
+
+
+@report
+def repeat_rate_by_country(store: Store) -> DataFrame:
+    """Per buyer country: buying customers, those who came back at least once, and the repeat share."""
+    spend = buyer_spend(store, "country")
+    per = spend.groupBy("country").agg(F.count(one()).alias("buyers"),
+                                       F.count(F.when(F.col("nb_purchases") >= 2, one())).alias("repeat_buyers"))
+    return (per.withColumn("pct_repeat", pct("repeat_buyers", "buyers"))
+            .orderBy(F.desc("pct_repeat"), F.asc_nulls_first("country")))
+
+
+REPEAT_RATE_BY_COUNTRY_SQL = f"""
+WITH {Q.SPEND}
+SELECT country, count(*) AS buyers, count(*) FILTER (WHERE nb_purchases >= 2) AS repeat_buyers,
+       {Q.pct('count(*) FILTER (WHERE nb_purchases >= 2)', 'count(*)')} AS pct_repeat
+FROM spend GROUP BY country ORDER BY pct_repeat DESC, country NULLS FIRST
+"""
