@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.operators.joins import lookup_join
 from encore.sources.checkpoints import new_folder
 from encore.sources.schemas import TABLES
 from encore.sources.store import Store, load_store, read_table
@@ -23,10 +24,11 @@ def _count(spark: SparkSession, path: str) -> int:
 
 def quarantine_reason(store: Store, lines: DataFrame) -> DataFrame:
     """``lines`` plus ``reason``: NULL for a good line, else which reference dangles."""
-    invoices = store.invoice.select(F.col("invoice_id").alias("_inv")).distinct().withColumn("_has_inv", F.lit(True))
-    tracks = store.track.select(F.col("track_id").alias("_trk")).withColumn("_has_trk", F.lit(True))
-    flagged = (lines.join(invoices, F.col("invoice_id") == F.col("_inv"), "left")
-               .join(tracks, F.col("track_id") == F.col("_trk"), "left"))
+    invoices = (store.invoice.where(F.col("invoice_id").isNotNull()).select("invoice_id").distinct()
+                .withColumn("_has_inv", F.lit(True)))
+    tracks = store.track.where(F.col("track_id").isNotNull()).select("track_id").withColumn("_has_trk", F.lit(True))
+    # Lines spread evenly over invoices, but one track can sit on a large share of them.
+    flagged = lookup_join(lines.join(invoices, "invoice_id", "left"), tracks, "track_id", how="left")
     no_inv, no_trk = F.col("_has_inv").isNull(), F.col("_has_trk").isNull()
     reason = (F.when(no_inv & no_trk, "unknown invoice and track")
               .when(no_inv, "unknown invoice").when(no_trk, "unknown track"))
