@@ -1,8 +1,9 @@
 """Report files: UTF-8 CSV folders with a header row and the literal NULL for missing values.
 
 Quotes inside values are doubled (RFC 4180) rather than backslash-escaped, so
-other tools read the files too.  Reading always takes a declared schema and
-fails on a malformed row instead of guessing types or dropping it.
+other tools read the files too, and leading or trailing spaces are kept as
+they are.  Reading always takes a declared schema and fails on a malformed
+row instead of guessing types or dropping it.
 """
 
 from __future__ import annotations
@@ -10,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_OPTIONS = {"header": "true", "nullValue": "NULL", "escape": '"', "encoding": "UTF-8"}
+_OPTIONS = {"header": "true", "nullValue": "NULL", "escape": '"', "encoding": "UTF-8",
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_report_csv(df: DataFrame, path: str) -> None:
