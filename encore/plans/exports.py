@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.plans import catalog, charts, customers, revenue, team
@@ -70,23 +70,29 @@ def _conform(df: DataFrame, ddl: str) -> DataFrame:
 PARALLEL_JOBS = 4
 
 
-def write_counted(df: DataFrame, write) -> int:
-    """Run ``write(df)`` and return the number of rows written, counted during the write itself."""
-    seen = Observation()
-    write(df.observe(seen, F.count(F.lit(1)).alias("rows")))
-    return seen.get["rows"]
+def write_counted(df: DataFrame, write, read) -> int:
+    """Run ``write(df)`` and return the number of rows in the written files, as ``read()`` sees them."""
+    write(df)
+    return read().count()
 
 
 def _in_parallel(jobs, parallel: int) -> list:
     with ThreadPoolExecutor(max_workers=parallel) as pool:
-        return list(pool.map(lambda job: job(), jobs))
+        return [f.result() for f in [pool.submit(job) for job in jobs]]
 
 
 def export_reports(store: Store, folder: str, parallel: int = PARALLEL_JOBS) -> DataFrame:
     """Write each standard report to ``folder``/<report> and return (report, rows) per report."""
 
     def job(name, fn, ddl):
-        return lambda: (name, write_counted(_conform(fn(store), ddl), lambda df: write_report_csv(df, f"{folder}/{name}")))
+        path = f"{folder}/{name}"
+
+        def run():
+            count = write_counted(_conform(fn(store), ddl), lambda df: write_report_csv(df, path),
+                                  lambda: read_report_csv(store.spark, path, ddl))
+            return name, count
+
+        return run
 
     counts = _in_parallel([job(name, fn, ddl) for name, (fn, ddl) in STANDARD_REPORTS.items()], parallel)
     return store.spark.createDataFrame(counts, "report string, rows bigint")
@@ -123,7 +129,13 @@ def refresh_charts(spark: SparkSession, export_folder: str, chart_folder: str,
     """Write each chart dataset to ``chart_folder``/<chart> and return (chart, rows) per chart."""
 
     def job(name, df):
-        return lambda: (name, write_counted(df, lambda d: d.write.mode("overwrite").parquet(f"{chart_folder}/{name}")))
+        path = f"{chart_folder}/{name}"
+
+        def run():
+            return name, write_counted(df, lambda d: d.write.mode("overwrite").parquet(path),
+                                       lambda: spark.read.parquet(path))
+
+        return run
 
     counts = _in_parallel([job(name, df) for name, df in chart_datasets(spark, export_folder).items()], parallel)
     return spark.createDataFrame(counts, "chart string, rows bigint")
