@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions import sqltext as Q
-from encore.functions.measures import full_name, money, month_label, pct, rounded_ratio
+from encore.functions.measures import full_name, money, pct
 from encore.operators.joins import lookup_join
 from encore.operators.ranking import rank_desc, row_position
-from encore.operators.series import max_consecutive_gap, micros
+from encore.operators.series import max_consecutive_gap
 from encore.plans.base import report
 from encore.plans.common import one, buyer_spend
 from encore.sources.store import Store
