@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from encore.functions import sqltext as Q
 from encore.functions.measures import amount, money, month_label, pct, rounded_ratio
 from encore.operators.joins import lookup_join
-from encore.operators.pairs import basket_sets, pair_counts
+from encore.operators.pairs import basket_sets, pair_counts, set_counts, top_pairs, weighted_pair_counts
 from encore.operators.ranking import rank_desc
 from encore.plans.base import report
 from encore.plans.common import one, track_sales, tracks_with_artist, tracks_with_genre
@@ -211,10 +211,12 @@ GROUP BY 1, 2 ORDER BY times_bought_together DESC, genre_1, genre_2 LIMIT 10
 @report
 def genre_pair_affinity(store: Store) -> DataFrame:
     """Support, confidence and lift of every pair of genres bought on one invoice."""
-    sets = basket_sets(invoice_genres(store), "invoice_id", "genre")
-    pairs = pair_counts(sets, "genre_1", "genre_2", "together")
-    support = sets.select(F.explode("items").alias("genre")).groupBy("genre").agg(F.count(one()).alias("support"))
-    n_baskets = sets.select(F.count(one())).scalar()
+    # Invoices are counted per distinct genre set first: a set holds at most one entry per genre.
+    counted = set_counts(basket_sets(invoice_genres(store), "invoice_id", "genre"))
+    pairs = weighted_pair_counts(counted, "genre_1", "genre_2", "together")
+    support = (counted.select(F.explode("items").alias("genre"), "baskets")
+               .groupBy("genre").agg(F.sum("baskets").alias("support")))
+    n_baskets = counted.select(F.sum("baskets")).scalar()
     s1 = support.select(F.col("genre").alias("genre_1"), F.col("support").alias("support_1"))
     s2 = support.select(F.col("genre").alias("genre_2"), F.col("support").alias("support_2"))
     joined = pairs.join(s1, "genre_1").join(s2, "genre_2")
@@ -381,9 +383,8 @@ FROM f GROUP BY genre
 def track_pairs(store: Store, n: int = 100) -> DataFrame:
     """The ``n`` pairs of tracks most often bought on the same invoice."""
     lines = store.lines_by_invoice("track_id")
-    on_invoice = lines.join(store.invoices(), "invoice_id").select("invoice_id", "track_id")
-    pairs = pair_counts(basket_sets(on_invoice, "invoice_id", "track_id"), "track_1", "track_2", "together")
-    return pairs.orderBy(F.desc("together"), "track_1", "track_2").limit(n)
+    on_invoice = lines.join(store.invoices(), "invoice_id", "left_semi").select("invoice_id", "track_id")
+    return top_pairs(on_invoice, "invoice_id", "track_id", n, "track_1", "track_2", "together")
 
 
 TRACK_PAIRS_SQL = f"""

@@ -32,8 +32,9 @@ def line_totals(store: Store) -> DataFrame:
     """Per invoice id named by a line: distinct lines and their revenue.
 
     ``revenue`` is NULL when no line has both price and quantity; ``revenue_or_zero``
-    treats such lines as adding nothing.  Partitioned by invoice_id, so a join
-    to :meth:`Store.invoices` needs no further shuffle.
+    treats such lines as adding nothing.  The sums are combined map-side, so an
+    invoice with a very large share of all lines reaches the shuffle as one
+    partial row per task, and the join to :meth:`Store.invoices` sees one row per invoice.
     """
     lines = store.lines_by_invoice("unit_price", "quantity")
     return lines.groupBy("invoice_id").agg(

@@ -125,16 +125,17 @@ class Store:
         return _once(self.invoice_line, "invoice_line_id", columns)
 
     def lines_by_invoice(self, *columns: str | Column) -> DataFrame:
-        """Each order line once, hash-partitioned by ``invoice_id``.
-
-        Repeats of a line are exact copies and so share their invoice_id:
-        partitioning by invoice_id first lets the de-duplication, any per-invoice
-        aggregate and a join to :meth:`invoices` all reuse one shuffle.
+        """Each order line once, with its ``invoice_id``, ``invoice_line_id`` and ``columns``.
+
+        Repeats of a line are exact copies sharing ``invoice_line_id``, so the
+        de-duplication shuffles by line id: one invoice holding a large share of
+        all lines is spread over every task, and copies of one line collapse in
+        the map-side partial aggregate.  Per-invoice aggregates combine map-side
+        too; line-level joins to :meth:`invoices` shuffle by invoice_id, where
+        adaptive execution splits a skewed invoice partition.
         """
         cols = ["invoice_id", "invoice_line_id", *[c for c in columns if c not in ("invoice_id", "invoice_line_id")]]
-        return (self.invoice_line.select(*cols)
-                .repartition("invoice_id")
-                .dropDuplicates(["invoice_id", "invoice_line_id"]))
+        return self.invoice_line.select(*cols).dropDuplicates(["invoice_line_id"])
 
     def between(self, start, end) -> "Store":
         """The store cut to invoices with ``start <= invoice_date < end`` and their lines."""

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from encore.functions.measures import pct, rounded_ratio
 from encore.operators.hierarchy import ancestors
 from encore.operators.joins import lookup_join
-from encore.operators.pairs import basket_sets, pair_counts
+from encore.operators.pairs import basket_sets, pair_counts, top_pairs
 from encore.operators.ranking import rank_desc, row_position
 from encore.operators.series import max_consecutive_gap, sessionize
 from encore.sources.store import SchemaMismatch, check_schema
@@ -76,6 +76,53 @@ def test_pair_counts_equal_self_join(spark):
     assert sorted(ours.collect()) == sorted(theirs.collect())
 
 
+
+def _brute_top_pairs(rows, n):
+    baskets = {}
+    for b, i in rows:
+        if i is not None:
+            baskets.setdefault(b, set()).add(i)
+    counts = {}
+    for items in baskets.values():
+        s = sorted(items)
+        for x in range(len(s)):
+            for y in range(x + 1, len(s)):
+                counts[(s[x], s[y])] = counts.get((s[x], s[y]), 0) + 1
+    ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))
+    return [(a, b, c) for (a, b), c in ranked[:n]]
+
+
+def _top_pair_rows(ours):
+    return [tuple(r) for r in ours.collect()]
+
+
+@pytest.mark.parametrize("case", ["small_only", "hot_basket_pruned", "hot_basket_enumerated", "many_large"])
+def test_top_pairs_equal_brute_force(spark, case):
+    rnd = random.Random(len(case))
+    rows = [(b, rnd.randint(1, 12)) for b in range(300) for _ in range(rnd.randint(1, 4))]
+    rows += [(7, None), (7, 3), (7, 3)]  # a NULL item and a repeated line
+    n, max_items = 15, 6
+    if case == "hot_basket_pruned":
+        # One basket holding most items; the top pairs come from many small baskets.
+        rows += [(10_000, i) for i in range(1, 200)]
+    elif case == "hot_basket_enumerated":
+        # Only a few repeated small pairs, so pairs seen in the hot baskets alone fill the top.
+        rows = [(b, i) for b in range(5) for i in (b + 1, b + 2)]
+        rows += [(10_000, i) for i in range(1, 40)] + [(10_001, i) for i in range(20, 60, 2)]
+    elif case == "many_large":
+        rows += [(20_000 + b, rnd.randint(1, 60)) for b in range(8) for _ in range(30)]
+    df = spark.createDataFrame(rows, "basket long, item long")
+    ours = top_pairs(df, "basket", "item", n, "a", "b", "together", max_items=max_items)
+    assert _top_pair_rows(ours) == _brute_top_pairs(rows, n)
+
+
+def test_top_pairs_with_fewer_pairs_than_asked(spark):
+    rows = [(1, 1), (1, 2), (2, 5)] + [(9, i) for i in range(1, 9)]
+    df = spark.createDataFrame(rows, "basket long, item long")
+    got = _top_pair_rows(top_pairs(df, "basket", "item", 100, "a", "b", "together", max_items=3))
+    assert got == _brute_top_pairs(rows, 100)
+
+
 def _times(spark):
     rnd = random.Random(11)
     import datetime as dt

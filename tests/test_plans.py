@@ -51,7 +51,11 @@ def test_date_filter_reaches_the_scan(store):
     assert "PushedFilters: [IsNotNull(invoice_date), GreaterThanOrEqual(invoice_date" in plan
 
 
-def test_line_dedup_and_invoice_join_share_one_shuffle(store):
+def test_lines_are_deduplicated_by_line_id_and_summed_before_the_invoice_join(store):
+    # A hot invoice must not meet in one task before its lines are combined.
     plan = plan_of(revenue.monthly_revenue(store))
-    # One exchange on each side by invoice_id, one small one by month.
-    assert plan.count("Exchange hashpartitioning(invoice_id") == 2
+    assert "Exchange hashpartitioning(invoice_line_id" in plan
+    lines = plan.splitlines()
+    exchanges = [i for i, t in enumerate(lines) if "Exchange hashpartitioning(invoice_id" in t]
+    line_side = [i for i in exchanges if "HashAggregate(keys=[invoice_id" in lines[i + 1]]
+    assert line_side, plan
