@@ -21,6 +21,7 @@ from encore.operators.pairs import basket_sets, pair_counts, set_counts, top_pai
 from encore.operators.ranking import rank_desc
 from encore.plans.base import report
 from encore.plans.common import one, track_sales, tracks_with_artist, tracks_with_genre
+from encore.sources.checkpoints import cut_lineage
 from encore.sources.store import Store
 
 NON_MUSIC = ("Video Episodes", "Audio Drama")
@@ -212,7 +213,8 @@ GROUP BY 1, 2 ORDER BY times_bought_together DESC, genre_1, genre_2 LIMIT 10
 def genre_pair_affinity(store: Store) -> DataFrame:
     """Support, confidence and lift of every pair of genres bought on one invoice."""
     # Invoices are counted per distinct genre set first: a set holds at most one entry per genre.
-    counted = set_counts(basket_sets(invoice_genres(store), "invoice_id", "genre"))
+    # Pairs, supports and the invoice total all read these counts, so they are written once.
+    counted = cut_lineage(set_counts(basket_sets(invoice_genres(store), "invoice_id", "genre")))
     pairs = weighted_pair_counts(counted, "genre_1", "genre_2", "together")
     support = (counted.select(F.explode("items").alias("genre"), "baskets")
                .groupBy("genre").agg(F.sum("baskets").alias("support")))
