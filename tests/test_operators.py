@@ -15,7 +15,7 @@ from encore.operators.hierarchy import ancestors
 from encore.operators.joins import lookup_join
 from encore.operators.pairs import basket_sets, pair_counts, top_pairs
 from encore.operators.ranking import rank_desc, row_position
-from encore.operators.series import max_consecutive_gap, sessionize
+from encore.operators.series import max_consecutive_gap, merge_close_intervals, sessionize
 from encore.sources.store import SchemaMismatch, check_schema
 
 
@@ -153,6 +153,30 @@ def test_sessionize_equals_running_sum_of_starts(spark):
     assert sorted(ours.collect()) == sorted(theirs.collect())
 
 
+def test_merge_close_intervals_equals_sorted_scan(spark):
+    """Points, equal starts, nested and touching intervals; key 1 holds half the rows."""
+    rnd = random.Random(5)
+    gap = 30
+    rows = []
+    for i in range(1200):
+        key = 1 if i % 2 else rnd.randint(2, 30)
+        start = rnd.choice([0, 10, 29, 30, 31, 60]) * rnd.randint(0, 200)
+        rows.append((i, key, start, start + rnd.choice([0, 0, 5, 29, 30, 200])))
+    rows.append((5000, 1, None, 3))
+    df = spark.createDataFrame(rows, "id long, k long, s long, e long")
+    ours = {r[0]: r[1] for r in merge_close_intervals(df, "k", "s", "e", gap, out="g", buckets=8).select("id", "g").collect()}
+    want = {}
+    for key in {r[1] for r in rows}:
+        latest, first = None, None
+        for i, _, s, e in sorted((r for r in rows if r[1] == key and r[2] is not None), key=lambda r: r[2]):
+            if latest is None or s - latest >= gap:
+                first = s
+            latest = e if latest is None else max(latest, e)
+            want[i] = first
+    # Rows with equal starts join one chain whatever their order, so the scan above is order-free.
+    assert ours == want
+
+
 def test_ancestors_of_long_chain(spark):
     n = 40
     staff = spark.createDataFrame([(i, i - 1 if i > 1 else None) for i in range(1, n + 1)], "e long, m long")
