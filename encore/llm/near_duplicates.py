@@ -13,8 +13,11 @@ full sets are similar enough:
 
 1. Every class is compared with the smallest id of each of its buckets.  That joins large groups of
    copies into one component with one comparison each.
-2. Classes that still share a bucket with another component are compared with its members.  Members of one
-   component are never compared again, so a large group of copies gives no square of pairs.
+2. Classes that still share a bucket with another component may be linked with any of its members.  Many
+   cannot be: shingles that no other such class has are in no intersection, and a set with too many of
+   them is not similar enough to anything.  Edited versions of one text that drifted apart are ruled out by
+   that, each by itself, whatever their number.  The rest is compared, but for pairs that the counts of
+   shared shingles exclude and for members of one component.
 
 A document without words (null text included) is linked with nothing.  Rows that share a ``doc_id``
 are judged by their own texts.
@@ -39,8 +42,7 @@ BANDS, ROWS = 25, 5
 #: Least similarity of linked documents, in percent of the shingles that either has.
 PERCENT = 85
 
-_CLASS = "doc_id bigint, n_shingles bigint, key_a bigint, key_b bigint, bands array<bigint>"
-
+_SIGNED = "n_shingles bigint, key_a bigint, key_b bigint, bands array<bigint>"
 
 def signatures(sets: list[np.ndarray], places: int = BANDS * ROWS) -> np.ndarray:
     """The SuperMinHash signature of every set of hashes; all ones for an empty set."""
@@ -71,33 +73,34 @@ def _sets(texts: Iterable[str | None], most: int) -> Iterator[list[np.ndarray]]:
         yield list(shingle_hashes(*word_hashes(group), WORDS))
 
 
-def _signed(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Size, a key of 128 bits and band hashes of each document's set."""
-    factor = keys(ROWS, 17)
-    for frame in frames:
-        ids = iter(frame["doc_id"])
-        for sets in _sets(frame["text"], 400_000):
-            signature = signatures(sets).reshape(-1, BANDS, ROWS)
-            bands = mix((signature * factor).sum(axis=2) + np.arange(BANDS, dtype=U)).view(np.int64)
-            yield pd.DataFrame({
-                "doc_id": [next(ids) for _ in sets], "n_shingles": [len(s) for s in sets],
-                "key_a": np.array([mix(s).sum() for s in sets], U).view(np.int64),
-                "key_b": np.array([mix(s ^ U(0x5555)).sum() for s in sets], U).view(np.int64),
-                "bands": [b if len(s) else b[:0] for b, s in zip(bands, sets, strict=True)]})
+def _signed(texts: pd.Series) -> pd.DataFrame:
+    """Size, a key of 128 bits and band hashes of each text's set."""
+    factor, rows = keys(ROWS, 17), []
+    for sets in _sets(texts, 400_000):
+        signature = signatures(sets).reshape(-1, BANDS, ROWS)
+        bands = mix((signature * factor).sum(axis=2) + np.arange(BANDS, dtype=U)).view(np.int64)
+        rows.append(pd.DataFrame({
+            "n_shingles": [len(s) for s in sets],
+            "key_a": np.array([mix(s).sum() for s in sets], U).view(np.int64),
+            "key_b": np.array([mix(s ^ U(0x5555)).sum() for s in sets], U).view(np.int64),
+            "bands": [b if len(s) else b[:0] for b, s in zip(bands, sets, strict=True)]}))
+    return pd.concat(rows) if rows else pd.DataFrame(columns=["n_shingles", "key_a", "key_b", "bands"])
+
 
+def _full_set(texts: pd.Series) -> pd.Series:
+    return pd.Series([s.view(np.int64) for sets in _sets(texts, 2_000_000) for s in sets])
 
-def _full_sets(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        ids = iter(frame["id"])
-        for sets in _sets(frame["text"], 2_000_000):
-            yield pd.DataFrame({"id": [next(ids) for _ in sets], "shingles": [s.view(np.int64) for s in sets]})
+
+def _sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``id`` and ``shingles`` of the documents in ``ids``."""
+    texts = docs.select(F.col("doc_id").alias("id"), "text").join(ids, "id", "left_semi")
+    return texts.select("id", F.pandas_udf(_full_set, "array<bigint>")("text").alias("shingles"))
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) whose full sets are similar enough."""
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(ids, "id", "left_semi")
-    sets = texts.mapInPandas(_full_sets, "id bigint, shingles array<bigint>")
+    sets = _sets_of(docs, ids)
     left, right = sets.toDF("a", "sa"), sets.toDF("b", "sb")
     shared = F.size(F.array_intersect("sa", "sb"))
     return (pairs.join(right, "b").join(left, "a")
@@ -107,7 +110,7 @@ def _linked(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id in its group, of every document."""
     docs = docs.select("doc_id", "text")
-    signed = cut_lineage(docs.mapInPandas(_signed, _CLASS))
+    signed = cut_lineage(docs.select("doc_id", F.pandas_udf(_signed, _SIGNED)("text").alias("s")).select("doc_id", "s.*"))
     key = ["key_a", "key_b", "n_shingles"]
     classes = signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*key).agg(
         F.min("doc_id").alias("class"), F.first("bands").alias("bands"))
@@ -127,10 +130,20 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     grouped = (shared.join(found.withColumnRenamed("id", "class"), "class", "left")
                .select("bucket", "class", "n_shingles", F.coalesce("component", "class").alias("component")))
     mixed = grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_ = cut_lineage(grouped.join(mixed.select("bucket"), "bucket"))
-    left = open_.select("bucket", F.col("class").alias("a"), F.col("n_shingles").alias("n"), F.col("component").alias("ca"))
-    right = open_.select("bucket", F.col("class").alias("b"), F.col("n_shingles").alias("m"), F.col("component").alias("cb"))
-    rest = left.join(right, "bucket").where("a < b AND ca <> cb").where(sizes).select("a", "b").distinct()
+    open_ = cut_lineage(grouped.join(mixed.select("bucket", "low"), "bucket"))
+    shingles = _sets_of(docs, open_.select(F.col("class").alias("id")).distinct()).select("id", F.explode("shingles").alias("s"))
+    alone = (shingles.groupBy("s").agg(F.count("*").alias("sets"), F.min("id").alias("class")).where("sets = 1")
+             .groupBy("class").agg(F.count("*").alias("alone")))
+    able = (open_.join(alone, "class", "left").withColumn("common", F.col("n_shingles") - F.coalesce("alone", F.lit(0)))
+            .where(F.col("common") * 100 >= F.col("n_shingles") * percent))
+    shares = able.groupBy("class").agg(F.collect_set("bucket").alias("buckets"))  # BANDS at most
+    able = cut_lineage(able.join(shares, "class").select("bucket", "class", "component", "low", "n_shingles", "common", "buckets"))
+    left = able.where("component <> low").drop("low").toDF("bucket", "x", "cx", "n", "p", "bx")
+    right = able.drop("low").toDF("bucket", "y", "cy", "m", "q", "by")
+    alike = f"cx <> cy AND least(p, q) * 100 >= (n + m - least(p, q)) * {percent}"
+    once = "bucket = array_min(array_intersect(bx, by))"  # each pair from one of its buckets only
+    rest = (left.join(right, "bucket").where(f"{alike} AND {once}")
+            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
     rest = cut_lineage(rest.join(pairs, ["a", "b"], "left_anti"))
     if rest.head(1):
         found = components(links.union(_linked(rest, docs, percent)))
