@@ -27,7 +27,7 @@ from encore.llm.hashing import U, batches, word_hashes
 from encore.llm.tables import id_remainder, read_table
 
 #: Labelled documents that training takes at most, chosen by a hash of their ids.
-SAMPLE = 12_000
+SAMPLE = 6_000
 THRESHOLD = 0.7
 PREFIX = 8
 #: Kinds of groups whose names are swapped for each other.
@@ -64,11 +64,12 @@ class ToxicityModel:
 
 
 def _features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of words and of word beginnings, with the number of the text each is in."""
+    """Hashes of words and of the beginnings of longer ones, with the number of the text each is in."""
     words, offsets = word_hashes(texts, SEPARATORS)
     starts, _ = word_hashes(texts, SEPARATORS, PREFIX)
     text = np.repeat(np.arange(len(texts)), np.diff(offsets))
-    return np.concatenate([words, starts ^ U(1)]), np.concatenate([text, text])
+    longer = starts != words
+    return np.concatenate([words, starts[longer] ^ U(1)]), np.concatenate([text, text[longer]])
 
 
 def identity_swaps(text: str, groups: Sequence[Sequence[str]] = IDENTITIES) -> list[tuple[str, str]]:
