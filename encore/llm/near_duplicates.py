@@ -42,7 +42,7 @@ BANDS, ROWS = 25, 5
 #: Least similarity of linked documents, in percent of the shingles that either has.
 PERCENT = 85
 
-_SIGNED = "n_shingles bigint, key_a bigint, key_b bigint, bands array<bigint>"
+_SIGNED = "id string, n_shingles bigint, key_a bigint, key_b bigint, bands array<bigint>"
 
 def signatures(sets: list[np.ndarray], places: int = BANDS * ROWS) -> np.ndarray:
     """The SuperMinHash signature of every set of hashes; all ones for an empty set."""
@@ -73,28 +73,32 @@ def _sets(texts: Iterable[str | None], most: int) -> Iterator[list[np.ndarray]]:
         yield list(shingle_hashes(*word_hashes(group), WORDS))
 
 
-def _signed(texts: pd.Series) -> pd.DataFrame:
-    """Size, a key of 128 bits and band hashes of each text's set."""
-    factor, rows = keys(ROWS, 17), []
-    for sets in _sets(texts, 400_000):
-        signature = signatures(sets).reshape(-1, BANDS, ROWS)
-        bands = mix((signature * factor).sum(axis=2) + np.arange(BANDS, dtype=U)).view(np.int64)
-        rows.append(pd.DataFrame({
-            "n_shingles": [len(s) for s in sets],
-            "key_a": np.array([mix(s).sum() for s in sets], U).view(np.int64),
-            "key_b": np.array([mix(s ^ U(0x5555)).sum() for s in sets], U).view(np.int64),
-            "bands": [b if len(s) else b[:0] for b, s in zip(bands, sets, strict=True)]}))
-    return pd.concat(rows) if rows else pd.DataFrame(columns=["n_shingles", "key_a", "key_b", "bands"])
+def _signed(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Size, a key of 128 bits and band hashes of each text's set, a few texts at a time."""
+    factor = keys(ROWS, 17)
+    for frame in frames:
+        ids = iter(frame["id"])
+        for sets in _sets(frame["text"], 400_000):
+            signature = signatures(sets).reshape(-1, BANDS, ROWS)
+            bands = mix((signature * factor).sum(axis=2) + np.arange(BANDS, dtype=U)).view(np.int64)
+            yield pd.DataFrame({
+                "id": [next(ids) for _ in sets], "n_shingles": [len(s) for s in sets],
+                "key_a": np.array([mix(s).sum() for s in sets], U).view(np.int64),
+                "key_b": np.array([mix(s ^ U(0x5555)).sum() for s in sets], U).view(np.int64),
+                "bands": [b if len(s) else b[:0] for b, s in zip(bands, sets, strict=True)]})
 
 
-def _full_set(texts: pd.Series) -> pd.Series:
-    return pd.Series([s.view(np.int64) for sets in _sets(texts, 2_000_000) for s in sets])
+def _full_sets(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        ids = iter(frame["id"])
+        for sets in _sets(frame["text"], 400_000):
+            yield pd.DataFrame({"id": [next(ids) for _ in sets], "shingles": [s.view(np.int64) for s in sets]})
 
 
 def _sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``id`` and ``shingles`` of the documents in ``ids``."""
+    """``id`` and ``shingles`` of the documents in ``ids``, none of which is null."""
     texts = docs.select(F.col("doc_id").alias("id"), "text").join(ids, "id", "left_semi")
-    return texts.select("id", F.pandas_udf(_full_set, "array<bigint>")("text").alias("shingles"))
+    return texts.mapInPandas(_full_sets, "id bigint, shingles array<bigint>")
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
@@ -110,7 +114,9 @@ def _linked(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id in its group, of every document."""
     docs = docs.select("doc_id", "text")
-    signed = cut_lineage(docs.select("doc_id", F.pandas_udf(_signed, _SIGNED)("text").alias("s")).select("doc_id", "s.*"))
+    # As text, ids stay exact beside null ones.
+    signed = docs.select(F.col("doc_id").cast("string").alias("id"), "text").mapInPandas(_signed, _SIGNED)
+    signed = cut_lineage(signed.withColumn("id", F.col("id").cast("bigint")).withColumnRenamed("id", "doc_id"))
     key = ["key_a", "key_b", "n_shingles"]
     classes = signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*key).agg(
         F.min("doc_id").alias("class"), F.first("bands").alias("bands"))
