@@ -60,7 +60,7 @@ class DomainMixer:
                 logs = self.words[(hashes >> U(48)).astype(np.int64)]
                 evidence[n > 0] = np.add.reduceat(logs, offsets[:-1][n > 0], axis=0)
             logit = evidence / np.sqrt(np.maximum(n, 1))[:, None] + self.prior
-            weight = np.exp(logit - logit.max(axis=1, keepdims=True))
+            weight = np.exp(logit - logit.max(axis=1, keepdims=True, initial=-np.inf))
             tokens.append(n)
             memberships.append(weight / weight.sum(axis=1, keepdims=True))
         return np.concatenate(tokens), np.concatenate(memberships)

@@ -97,7 +97,7 @@ def _examples(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def fit(labels: np.ndarray, found: list[np.ndarray], swaps: np.ndarray, *, sparsity: float = 3e-5,
-        fairness: float = 1.0, steps: int = 300) -> ToxicityModel:
+        fairness: float = 10.0, steps: int = 300) -> ToxicityModel:
     """Proximal gradient descent on log loss, L1 norm and squared score changes under swaps.
 
     ``found`` has the distinct hashes of each text, ``swaps`` one row of two hashes for each swap.
