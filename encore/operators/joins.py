@@ -5,11 +5,12 @@ Two strategies, picked per call:
 * **Broadcast** when the lookup side provably holds at most ``max_rows`` rows.
   The proof is a bounded count, ``limit(max_rows + 1).count()``, which stops
   reading after ``max_rows + 1`` rows.  No shuffle of the fact table at all.
-* **Salted shuffle join** otherwise.  Each lookup row is copied to ``salts``
-  buckets and each fact row goes to one bucket chosen by a hash of its own
-  columns, so even a key that holds a third of the fact rows is spread over
-  ``salts`` tasks.  The hash is deterministic, so a recomputed task after a lost
-  executor sends every row where it went the first time.
+* **Shuffle join** otherwise.  Each lookup row is sent once; adaptive execution
+  splits the partition of a key that holds a large share of the fact rows.
+
+Where adaptive execution is off, ``salts`` spreads hot keys instead: each lookup row
+is copied to so many buckets, and each fact row goes to one of them by a hash of its
+own columns, the same after a lost executor as before.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BROADCAST_ROWS = 1_000_000
-DEFAULT_SALTS = 32
+DEFAULT_SALTS = 1
 
 
 def fits(df: DataFrame, max_rows: int) -> bool:
@@ -48,8 +49,7 @@ def lookup_join(fact: DataFrame, dim: DataFrame, keys: str | Sequence[str], how:
     ``how`` is ``inner`` or ``left``.  The result has the key columns once,
     then the other fact columns, then the other dim columns, as with a join on
     column names.  ``spread`` names the fact columns hashed to pick a salt
-    (all fact columns by default); ``salts=1`` gives a plain shuffle join, for
-    fact sides that cannot hold a hot key.  ``max_rows=None`` skips the broadcast check,
+    (all fact columns by default), where ``salts`` is above 1.  ``max_rows=None`` skips the broadcast check,
     for lookup sides that are themselves expensive to compute; Spark's adaptive
     execution can still broadcast such a side once its real size is known.
     """

@@ -54,8 +54,6 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
 TABLES: tuple[str, ...] = tuple(TABLE_SCHEMAS)
 
 # The key of each table: unique in the dimensions; in the two fact tables,
-# rows sharing it are repeated deliveries of one row.
-TABLE_KEYS: dict[str, str] = {name: schema.fields[0].name for name, schema in TABLE_SCHEMAS.items()}
 
 # Foreign keys: (table, column) -> (referenced table, referenced key).
 REFERENCES: dict[tuple[str, str], tuple[str, str]] = {

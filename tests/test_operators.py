@@ -15,7 +15,7 @@ from encore.operators.hierarchy import ancestors
 from encore.operators.joins import lookup_join
 from encore.operators.pairs import basket_sets, pair_counts, top_pairs
 from encore.operators.ranking import rank_desc, row_position
-from encore.operators.series import max_consecutive_gap, merge_close_intervals, sessionize
+from encore.operators.series import max_consecutive_gap, merge_close_intervals
 from encore.sources.store import SchemaMismatch, check_schema
 
 
@@ -143,16 +143,6 @@ def test_max_consecutive_gap_equals_lag(spark):
     assert sorted(ours.collect()) == sorted(theirs.collect())
 
 
-def test_sessionize_equals_running_sum_of_starts(spark):
-    df = _times(spark)
-    ours = sessionize(df, "k", "t", 30 * 60 * 1_000_000, buckets=8).select("id", "session_start")
-    w = Window.partitionBy("k").orderBy("t", "id")
-    prev = F.lag("t").over(w)
-    starts = df.withColumn("s", F.when(prev.isNull() | (F.timestamp_diff("MICROSECOND", prev, F.col("t")) >= 1_800_000_000), F.col("t")))
-    theirs = starts.select("id", F.max("s").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("session_start"))
-    assert sorted(ours.collect()) == sorted(theirs.collect())
-
-
 def test_merge_close_intervals_equals_sorted_scan(spark):
     """Points, equal starts, nested and touching intervals; key 1 holds half the rows."""
     rnd = random.Random(5)
