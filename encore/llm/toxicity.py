@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -82,8 +83,10 @@ def identity_swaps(text: str, groups: Sequence[Sequence[str]] = IDENTITIES) -> l
     return swaps
 
 
-def _hash_of(names: Iterable[str]) -> np.ndarray:
-    return word_hashes([" ".join(names).encode()], SEPARATORS)[0]
+def _swap_hashes(swaps: list[tuple[str, str]]) -> np.ndarray:
+    """For each swap the hashes of both names, then those of their beginnings, which carry weight too."""
+    names = [" ".join(chain.from_iterable(swaps)).encode()]
+    return np.concatenate([word_hashes(names, SEPARATORS)[0], word_hashes(names, SEPARATORS, PREFIX)[0] ^ U(1)])
 
 
 def _examples(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -91,7 +94,7 @@ def _examples(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for text, toxic in zip(frame["text"], frame["toxic"], strict=True):
             found, _ = _features([text.encode("utf-8", "surrogatepass")])
-            swaps = _hash_of(name for pair in identity_swaps(text) for name in pair)
+            swaps = _swap_hashes(identity_swaps(text))
             rows.append((int(toxic), np.unique(found).view(np.int64), swaps.view(np.int64)))
         yield pd.DataFrame(rows, columns=["toxic", "found", "swaps"])
 
