@@ -113,7 +113,7 @@ def _album_titles(store: Store) -> DataFrame:
 @report
 def top_album_by_unique_tracks(store: Store, n: int = 1) -> DataFrame:
     """The ``n`` album titles with the most different tracks sold (shared titles merge)."""
-    sold = track_sales(store).select("track_id").join(_album_titles(store), "track_id")
+    sold = sold_track_ids(store).join(_album_titles(store), "track_id")
     return (sold.groupBy(F.col("title").alias("album")).agg(F.count(one()).alias("tracks_purchased"))
             .orderBy(F.desc("tracks_purchased"), F.asc_nulls_first("album")).limit(n))
 
@@ -291,7 +291,7 @@ GROUP BY ta.artist ORDER BY revenue DESC NULLS LAST, artist LIMIT 10
 @report
 def top_artists_by_genre(store: Store, n: int = 3) -> DataFrame:
     """Within each genre name, the artist names ranked ``n`` or better by line revenue, ties kept."""
-    catalog = lookup_join(tracks_with_artist(store), store.track.select("track_id", "genre_id"), "track_id")
+    catalog = tracks_with_artist(store, "genre_id")
     genre = store.genre.select("genre_id", F.col("name").alias("genre"))
     catalog = lookup_join(catalog, genre, "genre_id")
     sales = track_sales(store).join(catalog, "track_id")

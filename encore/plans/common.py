@@ -73,11 +73,11 @@ def track_sales(store: Store) -> DataFrame:
         F.count(one()).alias("lines"), F.sum("quantity").alias("units"), F.sum(amount()).alias("revenue"))
 
 
-def tracks_with_artist(store: Store) -> DataFrame:
-    """track_id, album_id, title, artist_id, artist for tracks whose album and artist exist."""
+def tracks_with_artist(store: Store, *track_columns: str) -> DataFrame:
+    """track_id, album_id, title, artist_id, artist and ``track_columns`` for tracks whose album and artist exist."""
     album = store.album.select("album_id", "title", "artist_id")
     artist = store.artist.select("artist_id", F.col("name").alias("artist"))
-    tracks = store.track.select("track_id", "album_id")
+    tracks = store.track.select("track_id", "album_id", *track_columns)
     with_album = lookup_join(tracks, album, "album_id")
     return lookup_join(with_album, artist, "artist_id")
 

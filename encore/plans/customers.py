@@ -29,7 +29,7 @@ MICROS_PER_DAY = 86_400_000_000
 def spending_stats(store: Store) -> DataFrame:
     """One row: min, max and mean lifetime spend, and the mean minus and plus one population deviation."""
     spend = buyer_spend(store).where(F.col("spend").isNotNull())
-    mean = (F.sum("spend") / F.count("spend")).cast("double")
+    mean = F.sum("spend").cast("double") / F.count("spend")
     std = F.stddev_pop(F.col("spend").cast("double"))
     return spend.agg(
         F.min("spend").alias("min_spending"), F.max("spend").alias("max_spending"),
@@ -221,9 +221,13 @@ def _ts(value) -> F.Column:
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
-def buyer_invoices(store: Store, *columns: str) -> DataFrame:
-    """Distinct invoices whose customer_id names a buyer."""
-    inv = store.invoices("customer_id", *columns).where(F.col("customer_id").isNotNull())
+def buyer_invoices(store: Store, *columns: str, before: F.Column | None = None) -> DataFrame:
+    """Distinct invoices, dated earlier than ``before`` if given, whose customer_id names a buyer.
+
+    Copies of an invoice share its date, so the date is checked in the scan, before copies are dropped.
+    """
+    inv = store.invoice if before is None else store.invoice.where(F.col("invoice_date") < before)
+    inv = inv.select("invoice_id", "customer_id", *columns).dropDuplicates(["invoice_id"]).where(F.col("customer_id").isNotNull())
     return inv.join(store.buyer.select("customer_id"), "customer_id", "left_semi")
 
 
@@ -231,7 +235,7 @@ def buyer_invoices(store: Store, *columns: str) -> DataFrame:
 def customer_rfm(store: Store, as_of: str | dt.datetime = "2026-01-01 00:00:00") -> DataFrame:
     """Recency (whole days), frequency and monetary value per buying customer as of ``as_of``."""
     cutoff = _ts(as_of)
-    inv = buyer_invoices(store, "invoice_date", "total").where(F.col("invoice_date") < cutoff)
+    inv = buyer_invoices(store, "invoice_date", "total", before=cutoff)
     per = inv.groupBy("customer_id").agg(
         F.max("invoice_date").alias("last_invoice_date"), F.count(one()).alias("frequency"),
         money(F.sum("total")).alias("monetary"))
@@ -290,7 +294,7 @@ FROM k JOIN s ON k.c = s.c ORDER BY cohort, months_since
 def lapsed_customers(store: Store, as_of: str = "2025-07-01 00:00:00",
                      quiet_from: str = "2025-01-01 00:00:00") -> DataFrame:
     """Buyers with purchases before ``as_of`` but none from ``quiet_from`` on."""
-    inv = buyer_invoices(store, "invoice_date", "total").where(F.col("invoice_date") < _ts(as_of))
+    inv = buyer_invoices(store, "invoice_date", "total", before=_ts(as_of))
     per = inv.groupBy("customer_id").agg(
         F.max("invoice_date").alias("last_invoice_date"), F.count(one()).alias("nb_purchases"),
         money(F.sum("total")).alias("total_spending"))
