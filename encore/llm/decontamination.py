@@ -1,26 +1,19 @@
-"""Finding benchmark passages in documents by SimHash fingerprints of item-sized windows.
+"""Finding benchmark passages in documents by their rarest shingles, each with an exact check.
 
-The fingerprint of a window has 64 bits.  Each word pair in it votes for or against every bit by its
-hash, so windows that share most pairs differ in few bits.  An item is fingerprinted at its first and
-last words, with the longest window size that fits it; documents at every word, for every size in use.
-Running sums make the votes of a window the difference of two rows.  Items of more than 256 words
-are fingerprinted at their first and last 256.
+Shingles have five words, and weigh less the more items have them.  A text contains an item if some stretch of
+it, as long as the item, has shingles with ``SIMILARITY`` of the item's weight.
 
-Fingerprints within ``RADIUS`` bits of an item's must be found for certain.  They are cut into three blocks
-of about 21 bits: if two of them differ in at most 5 bits, one block differs in at most one.  So the index has every
-block of every item as it is and with each bit flipped, and a window is a candidate if any of its blocks is there.
-
-A candidate is verified where the item would lie in the document: the weighted share of the item's
-shingles found there must reach ``SIMILARITY``.  Shingles have five words, and weigh less the more items have them.
+What such a stretch lacks weighs at most the rest.  So of any shingles that together weigh more than the rest, it has
+at least one, wherever it was edited or cut.  The rarest shingles of each item that weigh so much are its
+marks.  Documents are searched for marks at every word, and the surroundings of each mark are checked in full.
 
 Items with fewer than five words say too little and are never found; null texts contain nothing.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -31,116 +24,99 @@ from encore.llm.hashing import U, batches, keys, mix, word_hashes
 from encore.llm.tables import read_table
 
 WORDS = 5
-SIZES = np.array([5, 8, 12, 20, 32, 50, 80, 128, 200, 256])
-RADIUS = 5
-#: Lowest bit and width of each block.
-BLOCKS = ((0, 21), (21, 21), (42, 22))
 SIMILARITY = 0.8
 #: Characters of benchmark text that are sent to the executors at once; larger benchmarks take more passes.
 PASS_CHARS = 30_000_000
 
 
-def _votes(words: np.ndarray) -> np.ndarray:
-    """Running sums of the bits of all word pairs, from a row of zeros.
-
-    Each number holds eight counters of a byte.  They run over into each other, but the difference
-    of two rows is exact as long as no counter of the window itself exceeds 255.
-    """
-    pairs = mix(words[:-1] + words[1:] * keys(1, 23)[0])
-    sums = np.zeros((len(words), 8), U)
-    np.cumsum(np.unpackbits(pairs.view(np.uint8).reshape(-1, 8), axis=1).view(U), axis=0, out=sums[1:])
-    return sums
-
-
-def _fingerprints(sums: np.ndarray, size: int) -> np.ndarray:
-    """Of each window of ``size`` words."""
-    ahead = (sums[size - 1:] - sums[:len(sums) - size + 1]).view(np.uint8) > (size - 1) // 2
-    return np.packbits(ahead.reshape(-1)).view(U)
-
-
-def _block(prints: np.ndarray, low: int, width: int) -> np.ndarray:
-    return ((prints >> U(low)) & U((1 << width) - 1)).astype(np.int64)
-
-
-@dataclass
-class _Window:
-    """Fingerprints of one window size: the item of each, and the item's words before the window.
-
-    For each block, ``known`` says which values are in the index; ``values`` lists them in order, and
-    ``owners`` the fingerprint that each belongs to.
-    """
-
-    prints: np.ndarray
-    item: np.ndarray
-    before: np.ndarray
-    known: list[np.ndarray]
-    values: list[np.ndarray]
-    owners: list[np.ndarray]
+def _shingled(words: np.ndarray) -> np.ndarray:
+    """The hash of the shingle that begins at each word."""
+    factor = keys(WORDS, 13)
+    count = max(0, len(words) - WORDS + 1)
+    return mix(sum((words[k:k + count] * factor[k] for k in range(WORDS)), np.zeros(count, U)))
 
 
 class BenchmarkIndex:
-    """Fingerprints and weighted shingles of benchmark items."""
+    """Weighted shingles of benchmark items, and the items that each mark belongs to."""
 
     def __init__(self, items: Iterable[tuple[int, str]]):
-        self.ids, self.lengths, self.shingles, self.windows = [], [], [], {}
-        rows = defaultdict(list)
+        self.ids, self.spans, self.shingles = [], [], []
         for item, text in items:
-            words, _ = word_hashes([text.encode("utf-8", "surrogatepass")])
-            if len(words) < WORDS:
-                continue
-            size = int(SIZES[SIZES <= len(words)][-1])
-            prints = _fingerprints(_votes(words), size)
-            rows[size] += [(prints[at], len(self.ids), at) for at in {0, len(words) - size}]
-            self.ids.append(item)
-            self.lengths.append(len(words))
-            self.shingles.append(np.unique(self._shingled(words)))
+            shingles = _shingled(word_hashes([text.encode("utf-8", "surrogatepass")])[0])
+            if len(shingles):
+                self.ids.append(item)
+                self.spans.append(len(shingles))
+                self.shingles.append(np.unique(shingles))
         known, items_with = np.unique(np.concatenate([np.zeros(0, U), *self.shingles]), return_counts=True)
         self.weights = [np.log(1 + len(self.ids) / items_with[np.searchsorted(known, s)]) for s in self.shingles]
-        for size, found in sorted(rows.items()):
-            prints, item, before = np.array([f[0] for f in found], U), *np.array([f[1:] for f in found]).T
-            window = _Window(prints, item, before, [], [], [])
-            for low, width in BLOCKS:
-                flips = np.array([0, *[1 << i for i in range(width)]])
-                near = (_block(prints, low, width)[:, None] ^ flips).ravel()
-                order = np.argsort(near, kind="stable")
-                window.values.append(near[order])
-                window.owners.append(np.repeat(np.arange(len(prints)), len(flips))[order])
-                window.known.append(np.zeros(1 << width, bool))
-                window.known[-1][near] = True
-            self.windows[size] = window
-
-    @staticmethod
-    def _shingled(words: np.ndarray) -> np.ndarray:
-        factor = keys(WORDS, 13)
-        return mix(sum(words[k:len(words) - WORDS + 1 + k] * factor[k] for k in range(WORDS)))
-
-    def candidates(self, words: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """(item, position of its first word, position and size of the window) of windows within the radius of an item's."""
-        if len(words) < WORDS or not self.windows:
-            return
-        sums = _votes(words)
-        for size, window in self.windows.items():
-            prints = _fingerprints(sums, size) if len(words) >= size else sums[:0, 0]
-            for (low, width), known, values, owners in zip(BLOCKS, window.known, window.values, window.owners, strict=True):
-                block = _block(prints, low, width)
-                for at in np.flatnonzero(known[block]).tolist():
-                    first, last = np.searchsorted(values, [block[at], block[at] + 1])
-                    owner = owners[first:last]
-                    for i in owner[np.bitwise_count(prints[at] ^ window.prints[owner]) <= RADIUS].tolist():
-                        yield int(window.item[i]), at - int(window.before[i]), at, size
+        # A little less, as sums of fractions are not exact.
+        self.least = [SIMILARITY * w.sum() * (1 - 1e-9) for w in self.weights]
+        marks = []
+        for shingles, weights, least in zip(self.shingles, self.weights, self.least, strict=True):
+            rarest = np.argsort(-weights, kind="stable")
+            enough = np.searchsorted(np.cumsum(weights[rarest]), weights.sum() - least, "right") + 1
+            marks.append(shingles[rarest[:enough]])
+        owners = np.repeat(np.arange(len(marks)), [len(m) for m in marks])
+        values = np.concatenate([np.zeros(0, U), *marks])
+        order = np.argsort(values, kind="stable")
+        self.marks, self.owners = values[order], owners[order]
+        # Most words of a document begin no mark; a table of the marks' first bits tells that fast.
+        bits = max(16, (16 * len(values)).bit_length())
+        self.shift = U(64 - bits)
+        self.maybe = np.zeros(1 << bits, bool)
+        self.maybe[(values >> self.shift).astype(np.int64)] = True
+
+    def _marked(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Item and place of every mark, by item and then by place."""
+        at = np.flatnonzero(self.maybe[(shingles >> self.shift).astype(np.int64)])
+        first, last = (np.searchsorted(self.marks, shingles[at], side) for side in ("left", "right"))
+        times = last - first
+        nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        item, at = self.owners[np.repeat(first, times) + nth], np.repeat(at, times)
+        order = np.argsort(item, kind="stable")
+        return item[order], at[order]
+
+    def _contains(self, shingles: np.ndarray, item: int) -> bool:
+        """Whether any stretch of the item's length has enough of its weight."""
+        own, weights, span, least = self.shingles[item], self.weights[item], self.spans[item], self.least[item]
+        which = np.minimum(np.searchsorted(own, shingles), len(own) - 1)
+        hits = np.flatnonzero(own[which] == shingles)
+        which = which[hits]
+        if weights[np.unique(which)].sum() < least:
+            return False
+        inside, total, oldest = Counter(), 0.0, 0
+        hits, which, weight = hits.tolist(), which.tolist(), weights[which].tolist()
+        for i, at in enumerate(hits):
+            while hits[oldest] <= at - span:
+                inside[which[oldest]] -= 1
+                total -= 0 if inside[which[oldest]] else weight[oldest]
+                oldest += 1
+            total += 0 if inside[which[i]] else weight[i]
+            inside[which[i]] += 1
+            if total >= least:
+                return True
+        return False
 
     def found(self, words: np.ndarray, offsets: np.ndarray) -> list[list[int]]:
         """The ids of all items in each text; ``offsets`` says where the texts' words begin."""
         items: list[set[int]] = [set() for _ in offsets[1:]]
-        for item, start, at, size in self.candidates(words):
-            text = int(np.searchsorted(offsets, at, "right")) - 1
-            if item in items[text] or at + size > offsets[text + 1]:
-                continue
-            there = words[max(start, offsets[text]):min(start + self.lengths[item], offsets[text + 1])]
-            shared = np.isin(self.shingles[item], self._shingled(there))
-            if self.weights[item] @ shared >= SIMILARITY * self.weights[item].sum():
-                items[text].add(item)
-        return [sorted({self.ids[i] for i in found}) for found in items]
+        shingles = _shingled(words)
+        item, at = self._marked(shingles)
+        text = np.searchsorted(offsets, at, "right") - 1
+        whole = at + WORDS <= offsets[text + 1]
+        item, at, text = item[whole], at[whole], text[whole]
+        if not len(item):
+            return [[] for _ in items]
+        # Marks that one stretch can hold are checked together.
+        apart = (np.diff(item) != 0) | (np.diff(text) != 0) | (np.diff(at) >= np.array(self.spans)[item[1:]])
+        first = np.concatenate([[0], np.flatnonzero(apart) + 1])
+        last = np.concatenate([first[1:], [len(item)]]) - 1
+        for i, t, begin, end in zip(item[first].tolist(), text[first].tolist(), at[first].tolist(), at[last].tolist(), strict=True):
+            if self.ids[i] not in items[t]:
+                low, high = max(begin - self.spans[i] + 1, offsets[t]), min(end + self.spans[i], offsets[t + 1] - WORDS + 1)
+                if self._contains(shingles[low:high], i):
+                    items[t].add(self.ids[i])
+        return [sorted(found) for found in items]
 
 
 def _passes(benchmark: DataFrame, most: int) -> Iterator[BenchmarkIndex]:
