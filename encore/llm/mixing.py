@@ -3,8 +3,10 @@
 A text rarely belongs to one domain alone.  A naive Bayes classifier, trained on a labelled table,
 gives every document a probability for each domain, so its tokens count for several.  Each document
 gets a rate, the expected number of times that it is used.  Rates are the least-squares solution, with
-none below zero, for which the expected tokens of every domain meet their targets; projected gradient
-descent finds it in passes over one small row per document, each of which returns one sum per domain.
+none below zero, for which the expected tokens of every domain meet their targets, and which otherwise
+stays near one use of each document.  Misses count by the size of the domain, so scarce ones are met as well
+as large ones.  In that solution a rate depends on one number per domain only.  Newton's method finds these numbers
+in a few passes over one small row per document, each of which returns sums by domain and pair of domains.
 
 Totals are chosen so that the domain with the most tokens for its target is used once: scarce domains are
 repeated and no text is lost.  A rate is turned into a whole number of copies by its fraction and a
@@ -17,7 +19,7 @@ every rate is 1.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -33,18 +35,20 @@ SAMPLE = 8_000
 BUCKETS = 1 << 16
 #: Weights are the domains' shares of all tokens to this power if none are given: scarce ones gain.
 TEMPERING = 0.7
-STEPS = 40
-TOLERANCE = 0.002
+#: How much a use more or less of a document counts beside a miss of the targets.
+STAY = 0.001
+#: Steps end when every domain is so near to the solution, as a share of its own target.
+TOLERANCE = 0.001
 
 
 @dataclass
 class DomainMixer:
-    """Log-probabilities of hashed words by domain, and the gradient steps that lead to the rates."""
+    """Log-probabilities of hashed words by domain, and what a document's rate gains by belonging to each."""
 
     domains: list[str]
     words: np.ndarray
     prior: np.ndarray
-    steps: list[np.ndarray] = field(default_factory=list)
+    gains: np.ndarray | None = None
 
     def posteriors(self, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Word counts, and the probability of each domain.
@@ -66,11 +70,8 @@ class DomainMixer:
         return np.concatenate(tokens), np.concatenate(memberships)
 
     def rates(self, memberships: np.ndarray) -> np.ndarray:
-        """Start at one use of each document and take every step, never going below zero."""
-        rate = np.ones(len(memberships))
-        for step in self.steps:
-            rate = np.maximum(0, rate - memberships @ step)
-        return rate
+        """One use of each document, and what its domains add or take, but never below zero."""
+        return np.ones(len(memberships)) if self.gains is None else np.maximum(0, 1 + memberships @ self.gains)
 
 
 def _counts(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -102,7 +103,7 @@ def learn_domains(labelled: DataFrame) -> DomainMixer:
 
 
 def fit_rates(docs: DataFrame, mixer: DomainMixer, weights: Mapping[str, float] | None = None) -> DomainMixer:
-    """Adds to ``mixer`` the steps after which expected domain tokens are in proportion to ``weights``."""
+    """``mixer`` with the gains for which expected domain tokens are in proportion to ``weights``."""
     k = len(mixer.domains)
     if k < 2:
         return mixer
@@ -114,35 +115,52 @@ def fit_rates(docs: DataFrame, mixer: DomainMixer, weights: Mapping[str, float]
 
     rows = cut_lineage(docs.select("text").mapInPandas(members, "tokens bigint, share array<double>"))
 
-    def totals(of: DomainMixer) -> tuple[np.ndarray, np.ndarray]:
-        """Expected tokens of each domain, and how those of one domain go with another's."""
+    def totals(gains: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+        """Expected tokens of each domain, how those of one domain go with another's in used documents, and tokens by squared rate."""
+        of = DomainMixer(mixer.domains, mixer.words[:0], mixer.prior, gains)
+
         def sums(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for frame in frames:
                 if len(frame):
                     share, tokens = np.stack(frame["share"].to_numpy()), frame["tokens"].to_numpy(np.float64)
-                    both = np.concatenate([(tokens * of.rates(share)) @ share, ((share.T * tokens) @ share).ravel()])
+                    rate = of.rates(share)
+                    both = np.concatenate([(tokens * rate) @ share, ((share.T * (tokens * (rate > 0))) @ share).ravel(), [tokens @ rate ** 2]])
                     yield pd.DataFrame({"place": np.arange(len(both)), "value": both})
 
         found = (rows.mapInPandas(sums, "place int, value double").groupBy("place").agg(F.sum("value").alias("value"))
                  .orderBy("place").toPandas()["value"].to_numpy())
-        found = found if len(found) else np.zeros(k + k * k)
-        return found[:k], found[k:].reshape(k, k)
+        found = found if len(found) else np.zeros(k + k * k + 1)
+        return found[:k], found[k:-1].reshape(k, k), found[-1]
 
-    have, together = totals(mixer)
+    gains = np.zeros(k)
+    have, together, squares = totals(gains)
     if not have.all():
         return mixer
     wanted = np.array([weights.get(d, 0.0) for d in mixer.domains]) if weights else (have / have.sum()) ** TEMPERING
     wanted = wanted / wanted.sum()
     target = wanted * (have[wanted > 0] / wanted[wanted > 0]).max()
-    slope = np.linalg.eigvalsh(together).max()
-    steps: list[np.ndarray] = []
-    ahead = have
-    for _ in range(STEPS):
-        if np.abs(ahead - target).max() <= TOLERANCE * target.sum():
-            break
-        steps.append((ahead - target) / slope)
-        ahead, _ = totals(DomainMixer(mixer.domains, mixer.words[:0], mixer.prior, steps))
-    return DomainMixer(mixer.domains, mixer.words, mixer.prior, steps)
+    near, root = TOLERANCE * np.where(target > 0, target, have), np.sqrt(have)
+
+    # The solution's gains are where this convex function is lowest.
+    def height(gains: np.ndarray, squares: float) -> float:
+        return squares / 2 - target @ gains + STAY / 2 * have @ gains ** 2
+
+    slope, low = have - target, height(gains, squares)
+    while (np.abs(slope) > near).any():
+        bend = together / np.outer(root, root) + STAY * np.eye(k)
+        step = -np.linalg.solve(bend, slope / root) / root
+        size = 1.0
+        while True:
+            ahead, together, squares = totals(gains + size * step)
+            next_slope = ahead - target + STAY * have * (gains + size * step)
+            next_low = height(gains + size * step, squares)
+            if next_low <= low + 1e-4 * size * slope @ step or (np.abs(next_slope) <= near).all():
+                break
+            size /= 2
+            if size < 1e-6:  # as low as numbers can tell
+                return replace(mixer, gains=gains)
+        gains, slope, low = gains + size * step, next_slope, next_low
+    return replace(mixer, gains=gains)
 
 
 def with_rates(docs: DataFrame, mixer: DomainMixer) -> DataFrame:
