@@ -4,8 +4,12 @@ Three patterns catch well-known forms: a value assigned to a name such as ``pass
 ``api_key``, an access key id, and a long hexadecimal string.  Secrets without such a form are
 random strings, so every remaining candidate token is searched with a sliding window: the
 Shannon entropy of the window is kept up to date from the counts of the character that enters
-and the one that leaves.  Hexadecimal tokens need less entropy than mixed ones, as their
-alphabet is smaller.  Tokens on an allow-list (plain words, UUIDs, documented sample keys) are
+and the one that leaves.  Each class of characters has its own limit, which 99% of random strings
+of 20 such characters reach.  Long words can reach that of letters in one case, so there the limit is that of words,
+unless vowels are rarer than in any language's words: of random letters in one case, about a quarter of those with 20
+and one in 14 of those with 32 still pass for a word.
+
+Tokens on an allow-list (words and numbers joined by signs or capitals, UUIDs, documented sample keys) are
 never reported by the entropy search; the three patterns are not subject to it.
 
 A null text counts as empty and has no secrets.  Positions count code points, ends are exclusive.
@@ -28,10 +32,16 @@ KINDS = (("assign", ASSIGNMENT, 2, 6), ("access", r"AKIA[A-Z0-9]{16,}", 0, 20),
 
 WINDOW = 20
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
-HEX_BITS = 3.0
-MIXED_BITS = 3.9
-ALLOWED = (r"^([A-Za-z]+([-_/][A-Za-z]+)*|[0-9_=/+-]+|.*EXAMPLE.*"
-           r"|[0-9a-fA-F]{8}-([0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12})$")
+#: Least entropy of random strings, by the first pattern that fits; words reach up to ``WORD_BITS``.
+HEX_BITS, WORD_BITS = 3.0, 3.7
+ONE_CASE = "^([A-Z]?[a-z]+|[A-Z]+)$"
+LIMITS = (("^[0-9a-fA-F]+$", HEX_BITS), (ONE_CASE, 3.0), ("^([a-z0-9+/_=-]+|[A-Z0-9+/_=-]+)$", 3.35), ("", 3.6))
+#: Share of vowels that words have at least.
+VOWELS = 0.24
+#: Words of less than 20 letters, also several joined by capitals, with a number or without, and numbers.
+ORDINARY = (r"(?<![A-Za-z0-9])(([A-Z]?[a-z]{1,18}([A-Z][a-z]{1,18}){0,20}|[A-Z]{1,19})[0-9]*|[0-9]+)(?![A-Za-z0-9])"
+            r"|[+/_=-]+")
+ALLOWED = r"EXAMPLE|^[0-9a-fA-F]{8}-([0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}$"
 
 SPAN = "struct<start:int,rank:int,kind:string,end:int>"
 
@@ -107,8 +117,18 @@ def peak_entropy(token: Column, window: int = WINDOW) -> Column:
 def random_strings(text: Column) -> Column:
     """Spans of tokens that look random and are not on the allow-list."""
     def suspicious(token: Column) -> Column:
-        limit = F.when(token.rlike("^[0-9a-fA-F]+$"), HEX_BITS).otherwise(MIXED_BITS)
-        return F.when(token.rlike(ALLOWED), False).otherwise(peak_entropy(token) >= limit)
+        def random(part: Column) -> Column:
+            vowels = F.length(F.regexp_replace(part, "(?i)[^aeiouy]", ""))
+            limit = F.when(part.rlike(ONE_CASE) & ~part.rlike(LIMITS[0][0]) & (vowels >= VOWELS * F.length(part)), WORD_BITS)
+            for pattern, bits in LIMITS:
+                limit = limit.when(part.rlike(pattern), bits)
+            return peak_entropy(part) >= limit
+
+        def judged(rest: Column) -> Column:
+            """Long runs of letters are judged without the words beside them, all else as a whole."""
+            return F.when(rest == "", False).otherwise(bound(F.when(rest.rlike("^[A-Za-z]+$"), rest).otherwise(token), random))
+
+        return F.when(token.rlike(ALLOWED), False).otherwise(bound(F.regexp_replace(token, ORDINARY, ""), judged))
 
     return _located(text, CANDIDATE, suspicious, len(KINDS), "entropy")
 
