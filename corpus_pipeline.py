@@ -5,7 +5,7 @@ written as Parquet to the shared checkpoint folder and read again, so a lost exe
 an earlier stage.  All stages but the last return the columns of documents.
 
 1. toxicity: documents that the classifier rejects go.
-2. near duplicates: one document of each group stays.
+2. near duplicates: one document of each group stays; those that share 80% of their shingles are linked.
 3. decontamination: documents that contain a benchmark item go.
 4. secrets: credentials in texts are blanked; every document stays.
 5. mixing: every document gets the number of copies that brings languages to their target weights.
@@ -29,7 +29,7 @@ def toxicity(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, percent=80)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:

@@ -6,9 +6,9 @@ fraction; each place keeps its lowest bid.  As one shingle's bids differ in thei
 less alike than in independent hash functions and estimates vary less.  A document is done as soon as
 no later bid can win, usually after a few steps.
 
-Documents with equal sets form a class, which is compared as one.  Signatures are cut into ``BANDS``
-bands of ``ROWS`` values: classes that agree on a band share a bucket.  At a similarity of 0.85 two sets
-miss each other in all bands with a chance below one in a million.  Pairs from a bucket are linked if their
+Documents with equal sets form a class, which is compared as one.  Signatures are cut into
+bands of ``ROWS`` values: classes that agree on a band share a bucket.  There are so many bands that two sets which are
+just similar enough miss each other in all of them with a chance below one in a million.  Pairs from a bucket are linked if their
 full sets are similar enough:
 
 1. Every class is compared with the smallest id of each of its buckets.  That joins large groups of
@@ -25,6 +25,7 @@ are judged by their own texts.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -44,6 +45,11 @@ PERCENT = 85
 
 _SIGNED = "id string, n_shingles bigint, key_a bigint, key_b bigint, bands array<bigint>"
 
+
+def _bands(percent: int) -> int:
+    return BANDS if percent >= PERCENT else math.ceil(math.log(1e-6) / math.log1p(-(percent / 100) ** ROWS))
+
+
 def signatures(sets: list[np.ndarray], places: int = BANDS * ROWS) -> np.ndarray:
     """The SuperMinHash signature of every set of hashes; all ones for an empty set."""
     best = np.full(len(sets) * places, ~U(0))
@@ -51,7 +57,7 @@ def signatures(sets: list[np.ndarray], places: int = BANDS * ROWS) -> np.ndarray
     element = np.concatenate([np.zeros(0, U), *sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
     step = keys(places, 19)
-    order = np.tile(np.arange(places, dtype=np.uint8), (len(element), 1))
+    order = np.tile(np.arange(places, dtype=np.min_scalar_type(places)), (len(element), 1))
     for j in range(places):
         if not len(element):
             break
@@ -73,14 +79,14 @@ def _sets(texts: Iterable[str | None], most: int) -> Iterator[list[np.ndarray]]:
         yield list(shingle_hashes(*word_hashes(group), WORDS))
 
 
-def _signed(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Size, a key of 128 bits and band hashes of each text's set, a few texts at a time."""
+def _signed(frames: Iterable[pd.DataFrame], count: int) -> Iterator[pd.DataFrame]:
+    """Size, a key of 128 bits and ``count`` band hashes of each text's set, a few texts at a time."""
     factor = keys(ROWS, 17)
     for frame in frames:
         ids = iter(frame["id"])
         for sets in _sets(frame["text"], 400_000):
-            signature = signatures(sets).reshape(-1, BANDS, ROWS)
-            bands = mix((signature * factor).sum(axis=2) + np.arange(BANDS, dtype=U)).view(np.int64)
+            signature = signatures(sets, count * ROWS).reshape(-1, count, ROWS)
+            bands = mix((signature * factor).sum(axis=2) + np.arange(count, dtype=U)).view(np.int64)
             yield pd.DataFrame({
                 "id": [next(ids) for _ in sets], "n_shingles": [len(s) for s in sets],
                 "key_a": np.array([mix(s).sum() for s in sets], U).view(np.int64),
@@ -115,7 +121,8 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id in its group, of every document."""
     docs = docs.select("doc_id", "text")
     # As text, ids stay exact beside null ones.
-    signed = docs.select(F.col("doc_id").cast("string").alias("id"), "text").mapInPandas(_signed, _SIGNED)
+    count = _bands(percent)
+    signed = docs.select(F.col("doc_id").cast("string").alias("id"), "text").mapInPandas(lambda frames: _signed(frames, count), _SIGNED)
     signed = cut_lineage(signed.withColumn("id", F.col("id").cast("bigint")).withColumnRenamed("id", "doc_id"))
     key = ["key_a", "key_b", "n_shingles"]
     classes = signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*key).agg(
@@ -142,7 +149,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
              .groupBy("class").agg(F.count("*").alias("alone")))
     able = (open_.join(alone, "class", "left").withColumn("common", F.col("n_shingles") - F.coalesce("alone", F.lit(0)))
             .where(F.col("common") * 100 >= F.col("n_shingles") * percent))
-    shares = able.groupBy("class").agg(F.collect_set("bucket").alias("buckets"))  # BANDS at most
+    shares = able.groupBy("class").agg(F.collect_set("bucket").alias("buckets"))  # as many as bands at most
     able = cut_lineage(able.join(shares, "class").select("bucket", "class", "component", "low", "n_shingles", "common", "buckets"))
     left = able.where("component <> low").drop("low").toDF("bucket", "x", "cx", "n", "p", "bx")
     right = able.drop("low").toDF("bucket", "y", "cy", "m", "q", "by")
@@ -166,11 +173,11 @@ def duplicate_report(spark: SparkSession, path: str) -> DataFrame:
     return found.select("*", (F.col("doc_id") == F.col("component_id")).alias("kept"))
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, the one with the smallest id.
 
     Rows that share an id are one document and stay or go together; rows with a null id all stay.
     """
-    groups = near_duplicates(docs)
+    groups = near_duplicates(docs, percent)
     gone = groups.where("doc_id <> component_id").select("doc_id").distinct()
     return docs.join(gone, "doc_id", "left_anti")
