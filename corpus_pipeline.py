@@ -8,12 +8,13 @@ an earlier stage.  All stages but the last return the columns of documents.
 2. near duplicates: one document of each group stays; those that share 80% of their shingles are linked.
 3. decontamination: documents that contain a benchmark item go.
 4. secrets: credentials in texts are blanked; every document stays.
-5. mixing: every document gets the number of copies that brings languages to their target weights.
+5. mixing: every document is repeated as often as brings languages to their target weights.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from encore.llm.decontamination import drop_contaminated
 from encore.llm.mixing import labelled_texts, mix_sources
@@ -41,7 +42,8 @@ def secrets(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
 
 
 def mixing(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
-    return mix_sources(docs, labelled_texts(docs, read_table(spark, path, "labels"), "lang"))
+    mixed = mix_sources(docs, labelled_texts(docs, read_table(spark, path, "labels"), "lang"))
+    return mixed.withColumn("copies", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).drop("copies")
 
 
 STAGES = [("toxicity", toxicity), ("near_duplicates", near_duplicates), ("decontamination", decontamination),
