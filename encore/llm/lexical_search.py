@@ -10,8 +10,9 @@ grows with the word's count but less and less, and is lower in documents longer
    the documents most like them, so that every word's posting list runs from cluster to cluster.  Lists are cut
    into blocks; a block keeps, for each word, the most that any of its documents gets for it.
 3. No document of a block can score more than the query gets from these maxima.  A query opens its most promising blocks
-   first and skips a block only if that bound is below the score of the worst result it has.  Results
-   are carried from segment to segment, so later segments are mostly skipped.
+   first and skips a block only if that bound is below the score of the worst result it has.  Lists of
+   frequent words are left out where documents that have none of the query's other words cannot reach that score.  Results
+   are carried from segment to segment, and the first segments are small, so most lists are soon skipped.
 4. Every task returns its best documents for each query; the best of these are the result.
 
 Many queries are answered in several passes, so what travels to the tasks is bounded whatever their number.
@@ -43,8 +44,10 @@ LENGTH_SHARE, SATURATION = 50, 20
 PASS_CHARS = 400_000
 #: Documents in one block of a posting list.
 BLOCK = 32
-#: Counts held at once in one segment's table of documents and words.
-SEGMENT_CELLS = 1 << 23
+#: Counts held at once in one segment's table of documents and words, and documents in a task's first segment.
+SEGMENT_CELLS, FIRST_SEGMENT = 1 << 23, 128
+#: Cells of a block table that are filled together, few enough for the processor's cache.
+CACHE_CELLS = 1 << 18
 
 _GAP = re.compile(rb"[\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]")
 _SEPARATORS = np.array([bool(_GAP.match(bytes([c]))) for c in range(256)])
@@ -96,26 +99,28 @@ def _count(vocabulary: np.ndarray) -> Callable[[Iterable[pd.DataFrame]], Iterato
 
 
 class Segment:
-    """Some documents, by likeness, and blocks of every word's posting list with their highest values."""
+    """Some documents, by likeness, and blocks of the posting lists of ``listed`` words with their highest values."""
 
-    def __init__(self, ids: np.ndarray, values: np.ndarray):
+    def __init__(self, ids: np.ndarray, values: np.ndarray, listed: np.ndarray):
         # Every document joins the one it is most like among a few of them, its cluster's centre.
         unit = values / np.maximum(1, np.linalg.norm(values, axis=1, keepdims=True)).astype(np.float32)
         centres = unit[::max(1, int(len(ids) ** 0.5))]
         order = np.argsort((unit @ centres.T).argmax(axis=1), kind="stable")
         self.ids, self.values = ids[order], values[order]
-        word, self.docs = np.nonzero(self.values.T)
-        lists = np.searchsorted(word, np.arange(values.shape[1] + 1))
+        word, self.docs = np.nonzero(self.values[:, listed].T)
+        lists = np.searchsorted(word, np.arange(len(listed) + 1))
         self.starts = np.flatnonzero((np.arange(len(word)) - lists[word]) % BLOCK == 0)
         self.ends = np.append(self.starts[1:], len(word))
-        #: The blocks of word w are those from first[w] to first[w + 1].
-        self.first = np.searchsorted(self.starts, lists)
-        self.highest = np.zeros((len(self.starts), values.shape[1]), values.dtype)
-        step = max(1, SEGMENT_CELLS // (2 * BLOCK * values.shape[1]))
+        #: The blocks of word w are those from first[w] to last[w].
+        self.first, self.last = np.zeros((2, values.shape[1]), np.int64)
+        blocks = np.searchsorted(self.starts, lists)
+        self.first[listed], self.last[listed] = blocks[:-1], blocks[1:]
+        self.highest = self.values[self.docs[self.starts]]
+        step = max(1, CACHE_CELLS // values.shape[1])
         for low in range(0, len(self.starts), step):
-            begin, end = self.starts[low], self.ends[low:low + step][-1]
-            np.maximum.reduceat(self.values[self.docs[begin:end]], self.starts[low:low + step] - begin, axis=0,
-                                out=self.highest[low:low + step])
+            starts, ends, highest = (a[low:low + step] for a in (self.starts, self.ends, self.highest))
+            for nth in range(1, (ends - starts).max()):
+                np.maximum(highest, self.values[self.docs[np.minimum(starts + nth, ends - 1)]], out=highest)
 
     def _score(self, blocks: np.ndarray, words: np.ndarray, weights: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Scores and ids of the blocks' documents that were not ``seen`` yet."""
@@ -126,16 +131,17 @@ class Segment:
         docs = np.flatnonzero(new)
         return self.values[np.ix_(docs, words)].astype(np.int64) @ weights, self.ids[docs]
 
-    def search(self, words: np.ndarray, weights: np.ndarray, best: tuple[np.ndarray, np.ndarray], many: int) -> tuple[np.ndarray, np.ndarray]:
-        """``best`` (scores and ids, highest first) with this segment's documents taken in."""
-        blocks = _ranges(self.first[words], self.first[words + 1])
+    def search(self, words: np.ndarray, weights: np.ndarray, opened: np.ndarray, best: tuple[np.ndarray, np.ndarray],
+               many: int) -> tuple[np.ndarray, np.ndarray]:
+        """``best`` (scores and ids, highest first) with the documents in the lists of the ``opened`` words taken in."""
+        blocks = _ranges(self.first[opened], self.last[opened])
         bounds = self.highest[np.ix_(blocks, words)].astype(np.int64) @ weights
         order = np.argsort(-bounds, kind="stable")
         blocks, bounds = blocks[order], bounds[order]
         seen = np.zeros(len(self.ids), bool)
         done, step = 0, max(1, many // BLOCK)
         while done < len(blocks):
-            least = best[0][-1] if len(best[0]) == many else 1
+            least = _least(best, many)
             open_ = np.searchsorted(-bounds, -least, "right")  # a bound equal to the worst score may hide a tie
             if open_ <= done:
                 break
@@ -149,6 +155,18 @@ class Segment:
         return best
 
 
+def _least(best: tuple[np.ndarray, np.ndarray], many: int) -> int:
+    """The lowest score that can still be among the ``many`` best."""
+    return best[0][-1] if len(best[0]) == many else 1
+
+
+def _needed(words: np.ndarray, gains: np.ndarray, least: int) -> np.ndarray:
+    """The words of which a document must have one to score ``least``, if no word adds more than its gain."""
+    order = np.argsort(-gains)
+    without_better = np.cumsum(gains[order][::-1])[::-1]
+    return words[order][without_better >= least]
+
+
 def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """All whole numbers from each start to before its end."""
     sizes = ends - starts
@@ -159,18 +177,23 @@ def _search(queries: list[np.ndarray], weights: np.ndarray, documents: int, word
     """The best documents of one task for each query."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = [(np.zeros(0, np.int64), np.zeros(0, np.int64))] * len(queries)
-        size = max(1, SEGMENT_CELLS // len(weights))
+        size = FIRST_SEGMENT
         for batch in batches:
-            for low in range(0, batch.num_rows, size):
+            low = 0
+            while low < batch.num_rows:
+                size = max(1, min(size, SEGMENT_CELLS // len(weights)))
                 part = batch.slice(low, size)
+                low, size = low + size, size * 2
                 terms, counts = part["terms"].flatten().to_numpy(), part["counts"].flatten().to_numpy().astype(np.int64)
                 sizes = part["terms"].value_lengths().to_numpy()
                 length = LENGTH_SHARE * part["n_terms"].to_numpy() * documents // words + 100 - LENGTH_SHARE
                 value = 1_000_000_000 * counts // (1000 * counts + SATURATION * np.repeat(length, sizes))
                 values = np.zeros((part.num_rows, len(weights)), np.int32)
                 values[np.repeat(np.arange(part.num_rows), sizes), terms] = value
-                segment = Segment(part["doc_id"].to_numpy(), values)
-                best = [segment.search(q, weights[q], b, many) for q, b in zip(queries, best, strict=True)]
+                gains = values.max(axis=0) * weights
+                opened = [_needed(q, gains[q], _least(b, many)) for q, b in zip(queries, best, strict=True)]
+                segment = Segment(part["doc_id"].to_numpy(), values, np.unique(np.concatenate(opened)))
+                best = [segment.search(q, weights[q], o, b, many) for q, o, b in zip(queries, opened, best, strict=True)]
         for query, (scores, ids) in enumerate(best):
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(ids), query, np.int32)), pa.array(ids), pa.array(scores)], schema=_HIT)
 
