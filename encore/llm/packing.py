@@ -45,8 +45,8 @@ ROOM, END = 4096, 1
 STEPS = 200
 #: Fillings of one sequence that are compared before the best are tried.
 CHOICE = 64
-#: Words whose ids a task remembers.
-REMEMBERED = 500_000
+#: Words whose ids a task remembers, words that it tokenises at once, and characters of text that it cuts into words at once.
+REMEMBERED, AT_ONCE, CHARS = 250_000, 1_000, 1_000_000
 
 _PIECE = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
                     ("ids", pa.binary()), ("part", pa.int32()), ("nth", pa.int64())])
@@ -178,8 +178,8 @@ class WordTokenizer:
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> Iterator[bytes]:
-        for low in range(0, len(texts), 10_000):
-            for encoding in self.tokenizer.encode_batch_fast(texts[low:low + 10_000], add_special_tokens=False):
+        for low in range(0, len(texts), AT_ONCE):
+            for encoding in self.tokenizer.encode_batch_fast(texts[low:low + AT_ONCE], add_special_tokens=False):
                 yield np.array(encoding.ids, "<u4").tobytes()
 
     def ids(self, texts: list[str]) -> Iterator[bytes]:
@@ -218,10 +218,11 @@ def _groups(batch: pa.RecordBatch, most: int) -> Iterator[list[tuple[int | None,
 def _pieces(definition: str, room: int, end: int):
     """Pieces of the documents; ``part`` is the task and ``nth`` the place among its pieces of one length."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core, and every thread takes memory
         tokenizer, part = WordTokenizer(definition), TaskContext.get().partitionId()
         seen, last = [0] * (room + 1), np.array([end], "<u4").tobytes()
         for batch in batches:
-            for group in _groups(batch, 4_000_000):
+            for group in _groups(batch, CHARS):
                 rows = []
                 for (doc_id, _), ids in zip(group, tokenizer.ids([text for _, text in group]), strict=True):
                     ids += last
