@@ -8,6 +8,9 @@ Two strategies, picked per call:
 * **Shuffle join** otherwise.  Each lookup row is sent once; adaptive execution
   splits the partition of a key that holds a large share of the fact rows.
 
+A left join keeps fact rows without a key.  In a shuffle they would all meet in one task, so they are spread by a hash of
+their columns; they match nothing wherever they are.
+
 Where adaptive execution is off, ``salts`` spreads hot keys instead: each lookup row
 is copied to so many buckets, and each fact row goes to one of them by a hash of its
 own columns, the same after a lost executor as before.
@@ -22,6 +25,8 @@ from pyspark.sql import functions as F
 
 DEFAULT_BROADCAST_ROWS = 1_000_000
 DEFAULT_SALTS = 1
+# Fact rows without a key are dealt to so many groups.
+NULL_SPREAD = 4096
 
 
 def fits(df: DataFrame, max_rows: int) -> bool:
@@ -64,6 +69,12 @@ def lookup_join(fact: DataFrame, dim: DataFrame, keys: str | Sequence[str], how:
     if small:
         left, right = fact, F.broadcast(right)
         cond = _condition(left, right, pairs, null_safe)
+    elif salts <= 1 and how == "left" and not null_safe:
+        no_key = F.greatest(*[F.col(k).isNull().cast("int") for k in [*keys, keys[0]]])
+        left = fact.withColumn("_alone", F.when(no_key == 1, F.pmod(F.xxhash64(*fact.columns), F.lit(NULL_SPREAD)) + 2).otherwise(F.lit(1)))
+        # The right side's value is computed from its key: a plain 1 would be optimised out of the shuffle.
+        right = right.withColumn("_lk__alone", F.xxhash64(pairs[0][1]) % 1 + 1)
+        cond = _condition(left, right, pairs, null_safe) & (left["_alone"] == right["_lk__alone"])
     elif salts <= 1:
         left = fact
         cond = _condition(left, right, pairs, null_safe)

@@ -154,3 +154,24 @@ def top_pairs(items: DataFrame, basket: str, item: str, n: int, left: str = "ite
         result = known.unionByName(only_large).orderBy(F.desc("_t"), "a", "b").limit(n)
     return result.select(F.col("a").alias(left), F.col("b").alias(right), F.col("_t").alias(out))
 
+
+def block_pair_counts(items: DataFrame, basket: str, item: str, max_items: int = DEFAULT_MAX_ITEMS) -> DataFrame:
+    """(a, b, together): how many baskets hold each pair of items with ``a < b``, for all pairs.
+
+    ``items`` holds each (basket, item) once.  A basket of more than ``max_items`` items is cut into blocks of about
+    that many, and every two of its blocks are one row, so no row is large however large the basket.
+    """
+    sizes = items.groupBy(basket).agg(F.count(F.lit(1)).alias("_k"))
+    large = cut_lineage(sizes.where(F.col("_k") > max_items).select(basket, F.ceil(F.col("_k") / max_items).alias("_blocks")))
+    dealt = lookup_join(items.select(basket, item), large, basket, how="left")
+    block = F.coalesce(F.pmod(F.xxhash64(item), F.col("_blocks")), F.lit(0))
+    blocks = dealt.groupBy(basket, block.alias("_block"), (F.col("_blocks") > 1).alias("_cut")).agg(F.array_sort(F.collect_list(item)).alias("items"))
+    inside = weighted_pair_counts(set_counts(blocks), "a", "b", "together")
+    if large.isEmpty():
+        return inside
+    left = blocks.where("_cut").select(basket, F.col("_block").alias("_b1"), F.col("items").alias("_x"))
+    right = blocks.where("_cut").select(basket, F.col("_block").alias("_b2"), F.col("items").alias("_y"))
+    across = F.flatten(F.transform("_x", lambda x: F.transform("_y", lambda y: F.struct(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")))))
+    between = left.join(right, basket).where(F.col("_b1") < F.col("_b2")).select(F.explode(across).alias("p"))
+    between = between.groupBy("p.a", "p.b").agg(F.count(F.lit(1)).alias("together"))
+    return inside.unionByName(between).groupBy("a", "b").agg(F.sum("together").alias("together"))

@@ -386,3 +386,29 @@ FROM inv i JOIN buyer b ON i.customer_id = b.customer_id
 WHERE i.billing_country IS NULL OR lower(trim(i.billing_country)) <> lower(trim(b.country))
 GROUP BY 1, 2
 """
+
+
+@report
+def month_close_restatement(store: Store, grace_days: int = 2) -> DataFrame:
+    """Per month of sale: revenue when its books closed, ``grace_days`` after its end, and what later arrivals added."""
+    inv = store.invoices("invoice_date", "loaded_at", "total")
+    close = F.timestamp_add("DAY", F.lit(grace_days), F.timestamp_add("MONTH", F.lit(1), F.date_trunc("month", "invoice_date").cast("timestamp_ntz")))
+    late, total = F.col("loaded_at") >= close, F.coalesce("total", F.lit(0))
+    monthly = inv.groupBy(month_label("invoice_date").alias("date_month")).agg(
+        money(F.sum(F.when(late, 0).otherwise(total))).alias("closing_revenue"), F.count(F.when(late, one())).alias("late_invoices"),
+        money(F.sum(F.when(late, total).otherwise(0))).alias("late_revenue"), F.max(F.when(late, F.col("loaded_at"))).alias("last_change"))
+    return monthly.select("date_month", "closing_revenue", "late_invoices", "late_revenue",
+                          money(F.col("closing_revenue") + F.col("late_revenue")).alias("final_revenue"),
+                          pct("late_revenue", "closing_revenue").alias("pct_restated"), "last_change").orderBy("date_month")
+
+
+MONTH_CLOSE_RESTATEMENT_SQL = f"""
+WITH {Q.INVOICES},
+l AS (SELECT *, loaded_at >= date_trunc('month', invoice_date) + INTERVAL 1 MONTH + INTERVAL 2 DAY AS late FROM inv),
+m AS (SELECT strftime(invoice_date, '%Y-%m') AS date_month, CAST(coalesce(sum(total) FILTER (WHERE NOT late), 0) AS DECIMAL(20,2)) AS closing_revenue,
+             count(*) FILTER (WHERE late) AS late_invoices, CAST(coalesce(sum(total) FILTER (WHERE late), 0) AS DECIMAL(20,2)) AS late_revenue,
+             max(loaded_at) FILTER (WHERE late) AS last_change FROM l GROUP BY 1)
+SELECT date_month, closing_revenue, late_invoices, late_revenue, CAST(closing_revenue + late_revenue AS DECIMAL(20,2)) AS final_revenue,
+       {Q.pct('late_revenue', 'closing_revenue')} AS pct_restated, last_change
+FROM m ORDER BY date_month
+"""

@@ -8,10 +8,12 @@ fresh folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -32,6 +34,23 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def kept_folder(spark: SparkSession, purpose: str, source: str) -> str:
+    """The path under the shared folder where a job keeps its output for ``source``, the same in every run and session."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    return f"{base.rstrip('/')}/{purpose}-{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
+
+
+def replace_table(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` as the table in ``folder`` in place of an earlier one, and read it back.
+
+    The rows form one partition that Spark swaps when the job commits.  Until then, and if the job fails, readers
+    find the earlier table.
+    """
+    (df.withColumn("snapshot", F.lit("current")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("snapshot").parquet(folder))
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/snapshot=current")
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a reliable checkpoint in the shared folder."""
     shared_dir(df.sparkSession)

@@ -1,4 +1,4 @@
-"""Declared schemas of the eight store tables.
+"""Declared schemas of the store tables.
 
 Money is exact ``decimal(10,2)`` and times are zone-free ``timestamp_ntz``,
 so nothing is rounded through binary floats or shifted by a session time zone.
@@ -49,11 +49,11 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "album": _schema(("album_id", _L), ("title", _S), ("artist_id", _L)),
     "artist": _schema(("artist_id", _L), ("name", _S)),
     "genre": _schema(("genre_id", _L), ("name", _S)),
+    "media_type": _schema(("media_type_id", _L), ("name", _S)),
 }
 
-TABLES: tuple[str, ...] = tuple(TABLE_SCHEMAS)
-
-# The key of each table: unique in the dimensions; in the two fact tables,
+# The eight tables that every load brings; the short fixed list of media types is kept by hand.
+TABLES: tuple[str, ...] = tuple(name for name in TABLE_SCHEMAS if name != "media_type")
 
 # Foreign keys: (table, column) -> (referenced table, referenced key).
 REFERENCES: dict[tuple[str, str], tuple[str, str]] = {

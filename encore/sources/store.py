@@ -1,4 +1,4 @@
-"""The store: the eight raw tables as lazy DataFrames, read with declared schemas.
+"""The store: its raw tables as lazy DataFrames, read with declared schemas.
 
 Tables are read on first use, so a report that needs two tables touches only
 two files.  Reading checks the stored Parquet schema against the declared one
@@ -53,7 +53,7 @@ def read_table(spark: SparkSession, path: str, name: str, validate: bool = True)
 
 
 class Store:
-    """The eight store tables.
+    """The store tables.
 
     Build one with :func:`load_store` from a folder of Parquet files, or with
     :meth:`from_frames` from DataFrames that already carry the declared columns.
@@ -68,7 +68,7 @@ class Store:
 
     @classmethod
     def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> "Store":
-        missing = [t for t in TABLES if t not in frames]
+        missing = [t for t in TABLE_SCHEMAS if t not in frames]
         for name in missing:
             frames[name] = spark.createDataFrame([], TABLE_SCHEMAS[name])
         ordered = {}
@@ -116,6 +116,10 @@ class Store:
     def genre(self) -> DataFrame:
         return self.table("genre")
 
+    @property
+    def media_type(self) -> DataFrame:
+        return self.table("media_type")
+
     def invoices(self, *columns: str | Column) -> DataFrame:
         """Each invoice once, projected to ``invoice_id`` plus ``columns``."""
         return _once(self.invoice, "invoice_id", columns)
@@ -142,7 +146,7 @@ class Store:
         inside = self.invoice.where((F.col("invoice_date") >= F.lit(start)) & (F.col("invoice_date") < F.lit(end)))
         ids = inside.select("invoice_id")
         lines = self.invoice_line.join(ids.distinct(), "invoice_id", "left_semi")
-        frames = {name: self.table(name) for name in TABLES}
+        frames = {name: self.table(name) for name in TABLES} | {n: t for n, t in self._frames.items() if n not in TABLES}
         frames["invoice"] = inside
         frames["invoice_line"] = lines
         return Store(self.spark, frames=frames)

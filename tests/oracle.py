@@ -8,12 +8,12 @@ from decimal import Decimal
 
 import duckdb
 
-from encore.sources.schemas import TABLES
+from encore.sources.schemas import TABLE_SCHEMAS
 
 
 def run_sql(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for name in TABLES:
+    for name in TABLE_SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
