@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from encore.functions import sqltext as Q
 from encore.functions.measures import full_name, money, month_label, rounded_ratio
-from encore.operators.hierarchy import ancestors
+from encore.operators.hierarchy import roll_up
 from encore.operators.ranking import rank_desc
 from encore.plans.base import report
 from encore.plans.common import one, buyer_spend
@@ -101,24 +101,10 @@ def rep_hierarchy_revenue(store: Store) -> DataFrame:
     staff = store.employee.select("employee_id", "reports_to")
     own_all = staff.select("employee_id").join(own, "employee_id", "left").select(
         "employee_id", F.coalesce("own", F.lit(0)).alias("own"))
-    links = ancestors(staff, "employee_id", "reports_to")
-    looping = links.where(F.col("employee_id") == F.col("ancestor")).select("employee_id").distinct()
-    # An employee loops when its own chain or any chain above it returns to itself.
-    loops_above = links.join(looping.withColumnRenamed("employee_id", "ancestor"), "ancestor", "left_semi")
-    in_loop = looping.unionByName(loops_above.select("employee_id")).distinct().withColumn("loops", F.lit(True))
-    depth = links.groupBy("employee_id").agg(F.max("distance").alias("depth"))
-    team = (links.where(F.col("employee_id") != F.col("ancestor"))
-            .join(own_all, "employee_id")
-            .groupBy(F.col("ancestor").alias("employee_id"))
-            .agg(F.count(one()).alias("team_size"), F.sum("own").alias("team_own")))
-    out = (own_all.join(depth, "employee_id", "left").join(in_loop, "employee_id", "left")
-           .join(team, "employee_id", "left"))
-    return out.select(
-        "employee_id",
-        F.when(F.col("loops").isNull(), F.coalesce("depth", F.lit(0))).cast("int").alias("depth"),
-        F.coalesce("team_size", F.lit(0)).cast("long").alias("team_size"),
-        money("own").alias("own_revenue"),
-        money(F.col("own") + F.coalesce("team_own", F.lit(0))).alias("team_revenue"))
+    summed = roll_up(staff.join(own_all, "employee_id"), "employee_id", "reports_to", "own")
+    return summed.join(own_all, "employee_id").select(
+        "employee_id", F.col("depth").cast("int").alias("depth"), F.col("below").alias("team_size"),
+        money("own").alias("own_revenue"), money("total").alias("team_revenue"))
 
 
 REP_HIERARCHY_REVENUE_SQL = f"""

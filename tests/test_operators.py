@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.functions.measures import pct, rounded_ratio
-from encore.operators.hierarchy import ancestors
+from encore.operators.hierarchy import roll_up
 from encore.operators.joins import lookup_join
 from encore.operators.pairs import basket_sets, pair_counts, top_pairs
 from encore.operators.ranking import rank_desc, row_position
@@ -167,14 +167,6 @@ def test_merge_close_intervals_equals_sorted_scan(spark):
     assert ours == want
 
 
-def test_ancestors_of_long_chain(spark):
-    n = 40
-    staff = spark.createDataFrame([(i, i - 1 if i > 1 else None) for i in range(1, n + 1)], "e long, m long")
-    links = ancestors(staff, "e", "m")
-    assert links.count() == n * (n - 1) // 2
-    assert links.where((F.col("e") == n) & (F.col("ancestor") == 1)).first()["distance"] == n - 1
-
-
 def test_rounded_ratio_is_exact(spark):
     rnd = random.Random(5)
     pairs = [(Decimal(rnd.randint(-10**9, 10**9)) / 100, Decimal(rnd.randint(1, 10**7)) / 100) for _ in range(500)]
@@ -197,3 +189,35 @@ def test_schema_check_rejects_missing_and_mistyped_columns():
         check_schema("t", T.StructType([T.StructField("id", T.LongType())]), declared)
     with pytest.raises(SchemaMismatch, match="total is double"):
         check_schema("t", T.StructType([T.StructField("id", T.LongType()), T.StructField("total", T.DoubleType())]), declared)
+
+
+def rolled_up_by_walking(parents, values):
+    """Follows every chain node by node."""
+    above = {}
+    for node in parents:
+        seen, at = [], parents.get(node)
+        while at in parents and at not in seen:
+            seen.append(at)
+            at = parents[at]
+        above[node] = (seen, None if at in parents else len(seen))
+    below = {node: {other for other in parents if other != node and node in above[other][0]} for node in parents}
+    return sorted((node, above[node][1], len(below[node]), values[node] + sum(values[b] for b in below[node])) for node in parents)
+
+
+def test_roll_up_equals_walking_every_chain(spark):
+    """Trees, a loop of five with trees below it, a node above itself, and a parent that is no node."""
+    made = random.Random(9)
+    parents = {i: made.randrange(i) if i % 9 else None for i in range(60)}
+    parents |= {100 + i: 100 + (i + 1) % 5 for i in range(5)} | {110: 103, 111: 110, 112: 111, 113: 110, 120: 120, 121: 120, 130: 999, 131: 130}
+    values = {node: made.randint(0, 9) for node in parents}
+    rows = spark.createDataFrame([(node, up, values[node]) for node, up in parents.items()], "node bigint, up bigint, worth bigint")
+    assert sorted((r.node, r.depth, r.below, int(r.total)) for r in roll_up(rows, "node", "up", "worth").collect()) == rolled_up_by_walking(parents, values)
+    assert roll_up(rows.limit(0), "node", "up", "worth").count() == 0
+
+
+def test_roll_up_of_a_chain_of_ten_thousand(spark):
+    chain = spark.range(10_000).select(F.col("id").alias("node"), (F.col("id") - 1).alias("up"), F.lit(1).alias("worth"))
+    summary = roll_up(chain, "node", "up", "worth").agg(
+        F.count("*"), F.sum(F.when(F.col("depth") == F.col("node"), 1)), F.sum(F.when(F.col("below") == 9999 - F.col("node"), 1)),
+        F.sum(F.when(F.col("total") == 10_000 - F.col("node"), 1))).head()
+    assert tuple(summary) == (10_000,) * 4
