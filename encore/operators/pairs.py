@@ -1,22 +1,8 @@
 """Counting pairs of items bought together in the same basket.
 
-A basket of ``k`` distinct items holds ``k * (k - 1) / 2`` pairs, so the work
-is planned around basket size:
-
-* **Small baskets** (at most ``max_items`` distinct items) are turned into
-  sorted item sets.  Identical sets are counted first, so a common basket
-  composition is one weighted row, and each distinct set emits its own pairs:
-  the work of one row is bounded by ``max_items ** 2``.
-* **Large baskets** never become one array.  They are few (at most distinct
-  rows / ``max_items``).  Each item gets its *signature*, the sorted ids of the
-  large baskets that hold it, and a pair's count from large baskets is the size
-  of the intersection of the two signatures.  For a top-``n`` report this is
-  enough whenever the ``n``-th best count already beats what any pair of items
-  could share through large baskets alone, which is decided from the two
-  longest signatures.  Only when it does not (the top counts are so low that
-  pairs seen in large baskets alone can reach them) are the large baskets'
-  pairs enumerated, block by block across tasks, and only over items that hold
-  enough large baskets to matter.
+A basket of ``k`` distinct items holds ``k * (k - 1) / 2`` pairs.  Baskets are turned into sorted item sets, and
+identical sets are counted first, so a common composition is one weighted row.  A basket of very many items never becomes one
+array: it is cut into blocks, and its pairs come from each block and from every two of its blocks, a row at a time.
 """
 
 from __future__ import annotations
@@ -24,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from encore.operators.joins import DEFAULT_BROADCAST_ROWS, fits, lookup_join
+from encore.operators.joins import lookup_join
 from encore.sources.checkpoints import cut_lineage
 
 DEFAULT_MAX_ITEMS = 256
@@ -75,84 +61,12 @@ def pair_counts(sets: DataFrame, left: str = "item_1", right: str = "item_2", ou
     return weighted_pair_counts(set_counts(sets), left, right, out)
 
 
-def _join_small(big: DataFrame, small: DataFrame, key: str, how: str) -> DataFrame:
-    """Join to a table of large baskets, broadcast when it provably fits."""
-    side = F.broadcast(small) if fits(small, DEFAULT_BROADCAST_ROWS) else small
-    return big.join(side, key, how)
-
-
-def _signature_of(sig: DataFrame, key: str, prefix: str) -> DataFrame:
-    return sig.select(F.col("item").alias(key), F.col("sig").alias(prefix + "_sig"))
-
-
-def _large_basket_pairs(large_items: DataFrame, basket: str, item: str, max_items: int) -> DataFrame:
-    """(a, b, shared) over large baskets, enumerated in blocks of about ``max_items`` items.
-
-    Items of a basket are hashed into ``ceil(k / max_items)`` blocks; each pair
-    of blocks of one basket is one row whose pairs are emitted together, so no
-    row carries more than two blocks.
-    """
-    sizes = large_items.groupBy(basket).agg(F.count(F.lit(1)).alias("_k"))
-    nb = F.ceil(F.col("_k") / F.lit(max_items)).cast("int")
-    tagged = large_items.join(sizes, basket).select(
-        basket, item, F.pmod(F.xxhash64(item), nb).alias("_blk"))
-    blocks = tagged.groupBy(basket, "_blk").agg(F.array_sort(F.collect_list(item)).alias("_items"))
-    left = blocks.select(basket, F.col("_blk").alias("_b1"), F.col("_items").alias("_x"))
-    right = blocks.select(basket, F.col("_blk").alias("_b2"), F.col("_items").alias("_y"))
-    joined = left.join(right, basket).where(F.col("_b1") <= F.col("_b2"))
-    across = F.flatten(F.transform("_x", lambda x: F.transform(
-        "_y", lambda y: F.struct(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")))))
-    pairs = F.when(F.col("_b1") == F.col("_b2"), _set_pairs(F.col("_x"))).otherwise(across)
-    return (joined.select(F.explode(pairs).alias("p"))
-            .groupBy(F.col("p.a").alias("a"), F.col("p.b").alias("b")).agg(F.count(F.lit(1)).alias("shared")))
-
-
 def top_pairs(items: DataFrame, basket: str, item: str, n: int, left: str = "item_1", right: str = "item_2",
               out: str = "together", max_items: int = DEFAULT_MAX_ITEMS) -> DataFrame:
-    """The ``n`` unordered item pairs held by the most baskets, ties by ``left`` then ``right``.
-
-    Exact for any basket sizes; see the module notes for how large baskets
-    are kept from being gathered into one task.
-    """
-    d = basket_items(items, basket, item)
-    sizes = d.groupBy(basket).agg(F.count(F.lit(1)).alias("_k"))
-    # Few rows (at most distinct rows / max_items); kept once so the checks below do not rescan the lines.
-    large = cut_lineage(sizes.where(F.col("_k") > max_items).select(basket))
-    order = [F.desc(out), F.asc(left), F.asc(right)]
-
-    small_sets = basket_sets(_join_small(d, large, basket, "left_anti"), basket, item)
-    small = weighted_pair_counts(set_counts(small_sets), "a", "b", "_s")
-    if large.limit(1).count() == 0:
-        return small.select(F.col("a").alias(left), F.col("b").alias(right), F.col("_s").alias(out)).orderBy(*order).limit(n)
-
-    # Signatures: per item, the sorted large baskets holding it and their number.
-    large_items = _join_small(d, large, basket, "left_semi").select(basket, item)
-    sig = (large_items.groupBy(item)
-           .agg(F.array_sort(F.collect_list(basket)).alias("sig"), F.count(F.lit(1)).alias("g"))
-           .withColumnRenamed(item, "item"))
-    sig = cut_lineage(sig)
-
-    with_a = lookup_join(small, _signature_of(sig, "a", "a"), "a", "left", spread=["a", "b"])
-    with_b = lookup_join(with_a, _signature_of(sig, "b", "b"), "b", "left", spread=["a", "b"])
-    shared = F.coalesce(F.size(F.array_intersect("a_sig", "b_sig")), F.lit(0))
-    known = with_b.select("a", "b", (F.col("_s") + shared).alias("_t"))
-    known_top = known.orderBy(F.desc("_t"), "a", "b").limit(n)
-
-    top_rows = known_top.collect()
-    longest = [r["g"] for r in sig.orderBy(F.desc("g")).limit(2).collect()]
-    reach = longest[1] if len(longest) > 1 else 0
-    if len(top_rows) >= n and top_rows[-1]["_t"] > reach:
-        result = known_top
-    else:
-        # Pairs seen only in large baskets can reach the top; enumerate them over the items that can.
-        floor = top_rows[-1]["_t"] if len(top_rows) >= n else 1
-        useful = sig.where(F.col("g") >= floor).select(F.col("item").alias(item))
-        candidates = large_items.join(useful, item, "left_semi")
-        only_large = (_large_basket_pairs(candidates, basket, item, max_items)
-                      .join(small.select("a", "b"), ["a", "b"], "left_anti")
-                      .select("a", "b", F.col("shared").alias("_t")))
-        result = known.unionByName(only_large).orderBy(F.desc("_t"), "a", "b").limit(n)
-    return result.select(F.col("a").alias(left), F.col("b").alias(right), F.col("_t").alias(out))
+    """The ``n`` unordered item pairs held by the most baskets, ties by ``left`` then ``right``."""
+    # Read for the basket sizes and for the pairs: written once.
+    counted = block_pair_counts(cut_lineage(basket_items(items, basket, item)), basket, item, max_items).toDF(left, right, out)
+    return counted.orderBy(F.desc(out), left, right).limit(n)
 
 
 def block_pair_counts(items: DataFrame, basket: str, item: str, max_items: int = DEFAULT_MAX_ITEMS) -> DataFrame:

@@ -92,27 +92,3 @@ def rank_desc(df: DataFrame, value: str, by: Sequence[str] = (), out: str = "ran
     ranked = lookup_join(hist, sizes, [*by, "_b"], null_safe=True, max_rows=None, salts=1)
     ranks = ranked.select(*keys, (F.lit(1) + F.col("_above") + F.col("_within")).cast("long").alias(out))
     return lookup_join(df, ranks, keys, null_safe=True, max_rows=None, spread=spread)
-
-
-def row_position(df: DataFrame, value: str, tiebreak: str, out: str = "position",
-                 buckets: int = DEFAULT_BUCKETS, spread: Sequence[str] | None = None) -> DataFrame:
-    """``df`` plus ``out``: 1-based position in the order (value DESC NULLS LAST, tiebreak ASC).
-
-    ``tiebreak`` must be unique and non-NULL.  Equivalent to ROW_NUMBER() over
-    that order, computed as the rank of the value plus the row's place among
-    the rows tied with it.  Ties are split into buckets of the tie-break, so a
-    value shared by a third of all rows is still spread over many tasks.
-    """
-    ranked = cut_lineage(rank_desc(df, value, out="_rank", buckets=buckets, spread=spread))
-    tb_bounds = quantile_bounds(ranked, tiebreak, buckets)
-    ranked = ranked.withColumn("_tb", bucket_of(tiebreak, tb_bounds))
-
-    tie_sizes = ranked.groupBy(value, "_tb").agg(F.count(F.lit(1)).alias("_nt"))
-    earlier = Window.partitionBy(value).orderBy("_tb").rowsBetween(Window.unboundedPreceding, -1)
-    tie_sizes = tie_sizes.select(value, "_tb", F.coalesce(F.sum("_nt").over(earlier), F.lit(0)).alias("_tie_above"))
-
-    inside = Window.partitionBy(value, "_tb").orderBy(tiebreak)
-    ranked = ranked.withColumn("_in_tb", F.row_number().over(inside) - 1)
-    joined = lookup_join(ranked, tie_sizes, [value, "_tb"], null_safe=True, max_rows=None, salts=1)
-    pos = (F.col("_rank") + F.col("_tie_above") + F.col("_in_tb")).cast("long")
-    return joined.select(*df.columns, pos.alias(out))

@@ -424,20 +424,22 @@ GROUP BY 1, 2
 
 @report
 def media_type_mix(store: Store) -> DataFrame:
-    """Catalogue tracks, tracks sold, distinct lines, units and line revenue per media format code."""
+    """Catalogue tracks, tracks sold, distinct lines, units and line revenue per media format, with its name where it has one."""
     sales = track_sales(store)
     tracks = store.track.select("track_id", "media_type_id").join(sales, "track_id", "left")
-    return (tracks.groupBy("media_type_id").agg(
+    mix = tracks.groupBy(F.col("media_type_id").cast("bigint").alias("media_type_id")).agg(
         F.count(one()).alias("tracks"), F.count("lines").alias("sold_tracks"),
         F.coalesce(F.sum("lines"), F.lit(0)).alias("lines"),
         F.coalesce(F.sum("units"), F.lit(0)).cast("long").alias("units"),
         money(F.sum("revenue")).alias("revenue"))
-        .orderBy(F.asc_nulls_first("media_type_id")))
+    names = store.media_type.withColumnRenamed("name", "media_type")
+    return lookup_join(mix, names, "media_type_id", "left").select(
+        "media_type_id", "media_type", "tracks", "sold_tracks", "lines", "units", "revenue").orderBy(F.asc_nulls_first("media_type_id"))
 
 
 MEDIA_TYPE_MIX_SQL = f"""
 WITH {_ARTIST_SALES}
-SELECT t.media_type_id, count(*) AS tracks, count(s.lines) AS sold_tracks, coalesce(sum(s.lines), 0) AS lines,
+SELECT CAST(t.media_type_id AS BIGINT) AS media_type_id, m.name AS media_type, count(*) AS tracks, count(s.lines) AS sold_tracks, coalesce(sum(s.lines), 0) AS lines,
        CAST(coalesce(sum(s.units), 0) AS BIGINT) AS units, CAST(sum(s.revenue) AS DECIMAL(20,2)) AS revenue
-FROM track t LEFT JOIN s ON t.track_id = s.track_id GROUP BY 1 ORDER BY 1 NULLS FIRST
+FROM track t LEFT JOIN s ON t.track_id = s.track_id LEFT JOIN media_type m ON t.media_type_id = m.media_type_id GROUP BY 1, 2 ORDER BY 1 NULLS FIRST
 """

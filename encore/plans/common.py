@@ -23,9 +23,8 @@ def one():
 
 def monthly_header(store: Store) -> DataFrame:
     """Header revenue per yyyy-MM month: date_month, invoices, revenue (NULL when all totals are)."""
-    inv = store.invoices("invoice_date", "total")
-    return inv.groupBy(month_label("invoice_date").alias("date_month")).agg(
-        F.count(one()).alias("invoices"), money(F.sum("total")).alias("revenue"))
+    return store.shared("monthly_header", lambda: store.invoices("invoice_date", "total").groupBy(
+        month_label("invoice_date").alias("date_month")).agg(F.count(one()).alias("invoices"), money(F.sum("total")).alias("revenue")))
 
 
 def line_totals(store: Store) -> DataFrame:
@@ -51,11 +50,8 @@ def buyer_spend(store: Store, *buyer_columns: str) -> DataFrame:
     ``buyer_columns`` from the buyer table.  Invoices with a NULL or unknown
     buyer drop out.
     """
-    per = (store.invoices("customer_id", "total")
-           .where(F.col("customer_id").isNotNull())
-           .groupBy("customer_id")
-           .agg(F.count(one()).alias("nb_purchases"), F.sum("total").alias("spend"),
-                F.count("total").alias("nb_totals")))
+    per = store.shared("customer_spend", lambda: store.invoices("customer_id", "total").where(F.col("customer_id").isNotNull()).groupBy(
+        "customer_id").agg(F.count(one()).alias("nb_purchases"), F.sum("total").alias("spend"), F.count("total").alias("nb_totals")))
     cols = ["customer_id", "first_name", "last_name", *[c for c in buyer_columns if c not in ("first_name", "last_name")]]
     buyers = store.buyer.select(*cols)
     joined = per.join(buyers, "customer_id")
@@ -68,9 +64,8 @@ def track_sales(store: Store) -> DataFrame:
     Aggregated from the lines alone (the invoice need not exist), so the one
     track on a tenth of all lines is combined map-side before any shuffle.
     """
-    lines = store.lines("track_id", "unit_price", "quantity")
-    return lines.groupBy("track_id").agg(
-        F.count(one()).alias("lines"), F.sum("quantity").alias("units"), F.sum(amount()).alias("revenue"))
+    return store.shared("track_sales", lambda: store.lines("track_id", "unit_price", "quantity").groupBy("track_id").agg(
+        F.count(one()).alias("lines"), F.sum("quantity").alias("units"), F.sum(amount()).alias("revenue")))
 
 
 def tracks_with_artist(store: Store, *track_columns: str) -> DataFrame:

@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from encore.functions import sqltext as Q
 from encore.functions.measures import full_name, money, pct
 from encore.operators.joins import lookup_join
-from encore.operators.ranking import rank_desc, row_position
+from encore.operators.ranking import rank_desc
+from encore.operators.running import running_total
 from encore.operators.series import max_consecutive_gap
 from encore.plans.base import report
 from encore.plans.common import one, buyer_spend
+from encore.sources.checkpoints import cut_lineage
 from encore.sources.store import Store
 
 MICROS_PER_DAY = 86_400_000_000
@@ -319,7 +321,7 @@ FROM p JOIN buyer b ON p.customer_id = b.customer_id WHERE p.last_invoice_date <
 @report
 def purchase_interval_stats(store: Store) -> DataFrame:
     """Per repeat buyer: purchases, mean days between purchases and the longest gap in days."""
-    inv = buyer_invoices(store, "invoice_date")
+    inv = cut_lineage(buyer_invoices(store, "invoice_date"))  # read for the counts, the quantiles and the gaps
     per = inv.groupBy("customer_id").agg(
         F.count(one()).alias("nb_purchases"),
         F.timestamp_diff("MICROSECOND", F.min("invoice_date"), F.max("invoice_date")).alias("_span"))
@@ -368,8 +370,8 @@ FROM buyer WHERE first_name IS NOT NULL AND last_name IS NOT NULL GROUP BY 1, 2
 def top_customer_share(store: Store) -> DataFrame:
     """Share of header revenue from each tenth of buying customers, biggest spenders first."""
     spend = buyer_spend(store).select("customer_id", money(F.coalesce("spend", F.lit(0))).alias("spend"))
-    placed = row_position(spend, "spend", "customer_id", out="pos", spread=["customer_id"])
-    n = spend.select(F.count(one())).scalar()
+    placed = running_total(spend, "spend", [F.desc("spend"), F.asc("customer_id")], "_upto", "pos")
+    n = placed.select(F.count(one())).scalar()
     decile = F.call_function("div", F.col("pos") * 10 + n - 1, n).cast("int")
     per = placed.groupBy(decile.alias("decile")).agg(F.count(one()).alias("customers"),
                                                      money(F.sum("spend")).alias("revenue"))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.plans import catalog, charts, customers, revenue, team
-from encore.sources.checkpoints import new_folder
+from encore.sources.checkpoints import kept_folder, new_folder
 from encore.sources.csv_io import read_report_csv, write_report_csv
 from encore.sources.store import Store, load_store
 
@@ -55,6 +56,11 @@ CHARTS = ("monthly_revenue", "cumulative_revenue", "growth_direction", "segment_
           "artist_revenue_labels", "genre_share_labels", "artist_efficiency")
 
 
+# The reports that the charts are made from.
+CHART_SOURCES = ("monthly_revenue", "cumulative_revenue", "month_over_month", "customer_segments", "top_artists",
+                 "genre_revenue_share", "artist_efficiency")
+
+
 def _conform(df: DataFrame, ddl: str) -> DataFrame:
     """``df`` cast to the declared column types, failing if the names differ."""
     from pyspark.sql.types import _parse_datatype_string
@@ -81,8 +87,12 @@ def _in_parallel(jobs, parallel: int) -> list:
         return [f.result() for f in [pool.submit(job) for job in jobs]]
 
 
-def export_reports(store: Store, folder: str, parallel: int = PARALLEL_JOBS) -> DataFrame:
-    """Write each standard report to ``folder``/<report> and return (report, rows) per report."""
+def export_reports(store: Store, folder: str, names: Sequence[str] = tuple(STANDARD_REPORTS), parallel: int = PARALLEL_JOBS) -> DataFrame:
+    """Write the standard reports called ``names`` to ``folder``/<report> and return (report, rows) per report.
+
+    Buyers' spend, track sales and monthly revenue, which most reports start from, are computed once for all.
+    """
+    store = store.sharing()
 
     def job(name, fn, ddl):
         path = f"{folder}/{name}"
@@ -94,13 +104,13 @@ def export_reports(store: Store, folder: str, parallel: int = PARALLEL_JOBS) ->
 
         return run
 
-    counts = _in_parallel([job(name, fn, ddl) for name, (fn, ddl) in STANDARD_REPORTS.items()], parallel)
+    counts = _in_parallel([job(name, *STANDARD_REPORTS[name]) for name in names], parallel)
     return store.spark.createDataFrame(counts, "report string, rows bigint")
 
 
 def report_export(spark: SparkSession, path: str) -> DataFrame:
-    """Export the standard reports of the store at ``path`` into a fresh shared folder."""
-    return export_reports(load_store(spark, path), new_folder(spark, "report-export"))
+    """Export the standard reports of the store at ``path`` to a shared folder, in place of its earlier export."""
+    return export_reports(load_store(spark, path), kept_folder(spark, "report-export", path))
 
 
 def read_exported(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -144,7 +154,7 @@ def refresh_charts(spark: SparkSession, export_folder: str, chart_folder: str,
 def chart_data_refresh(spark: SparkSession, path: str) -> DataFrame:
     """Export the store at ``path``, then rebuild the chart datasets from the exported files."""
     run = new_folder(spark, "charts")
-    export_reports(load_store(spark, path), f"{run}/reports")
+    export_reports(load_store(spark, path), f"{run}/reports", CHART_SOURCES)
     return refresh_charts(spark, f"{run}/reports", f"{run}/charts")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators.joins import lookup_join
-from encore.sources.checkpoints import new_folder
+from encore.sources.checkpoints import cut_lineage, new_folder
 from encore.sources.schemas import TABLES
 from encore.sources.store import Store, load_store, read_table
 
@@ -50,7 +50,7 @@ def ingest_store(spark: SparkSession, source: str, target: str) -> DataFrame:
         distinct = raw[name].distinct()
         quarantined = 0
         if name == "invoice_line":
-            flagged = quarantine_reason(store, distinct)
+            flagged = cut_lineage(quarantine_reason(store, distinct))  # read for the good and for the bad lines
             q_path = f"{target}/quarantine/{name}"
             flagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(q_path)
             flagged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(clean_path)

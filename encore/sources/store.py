@@ -13,11 +13,13 @@ cheapest way to do it: one hash shuffle of only the columns the report uses.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.sources.checkpoints import cut_lineage
 from encore.sources.schemas import TABLE_SCHEMAS, TABLES
 
 
@@ -65,6 +67,8 @@ class Store:
         self.path = path
         self.validate = validate
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._written: dict[str, DataFrame] | None = None
+        self._lock = Lock()
 
     @classmethod
     def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> "Store":
@@ -76,6 +80,21 @@ class Store:
             ordered[name] = df.select(*[F.col(f.name).cast(f.dataType) for f in TABLE_SCHEMAS[name].fields])
         return cls(spark, frames=ordered)
 
+    def sharing(self) -> "Store":
+        """The same store for several reports in a row: relations that more than one of them needs are written once."""
+        shared = Store(self.spark, self.path, self._frames, self.validate)
+        shared._written = {}
+        return shared
+
+    def shared(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The relation ``name``: as ``build`` gives it, or written at first use where the store is shared by several reports."""
+        if self._written is None:
+            return build()
+        with self._lock:
+            if name not in self._written:
+                self._written[name] = cut_lineage(build())
+            return self._written[name]
+
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
             if self.path is None:

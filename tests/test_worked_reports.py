@@ -159,7 +159,7 @@ def test_artists_merge_by_name(shop):
 def test_sold_and_unsold_catalogue(shop):
     same(anyhow(catalog.unsold_by_artist(shop)), [(1, "Ada", 3, 1, D("33.33")), (2, "Ben", 2, 0, D("0.00")), (3, "Ada", 1, 0, D("0.00"))])
     same(anyhow(catalog.genre_catalog_coverage(shop)), [("Rock", 5, 4, D("80.00")), ("Video Episodes", 1, 1, D("100.00"))])
-    assert collect(catalog.media_type_mix(shop)) == [(1, 7, 6, 7, 9, D("32.00"))]
+    assert collect(catalog.media_type_mix(shop)) == [(1, None, 7, 6, 7, 9, D("32.00"))]
 
 
 def test_genre_months(shop):
