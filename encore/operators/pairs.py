@@ -7,7 +7,7 @@ array: it is cut into blocks, and its pairs come from each block and from every
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.operators.joins import lookup_join
@@ -36,20 +36,13 @@ def set_counts(sets: DataFrame) -> DataFrame:
     return sets.groupBy("items").agg(F.count(F.lit(1)).alias("baskets"))
 
 
-def _set_pairs(items: Column) -> Column:
-    """All (a, b) structs with a < b from a sorted, distinct array."""
-    n = F.size(items)
-    return F.flatten(F.transform(
-        F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
-        lambda i: F.transform(F.slice(items, i + 1, F.greatest(n - i, F.lit(0))),
-                              lambda other: F.struct(F.element_at(items, i).alias("a"), other.alias("b")))))
-
-
 def weighted_pair_counts(counted: DataFrame, left: str = "item_1", right: str = "item_2",
                          out: str = "together") -> DataFrame:
     """Pair counts from (items, baskets) rows: each distinct set adds its weight to its pairs."""
-    exploded = counted.where(F.size("items") >= 2).select(F.explode(_set_pairs(F.col("items"))).alias("p"), "baskets")
-    return exploded.groupBy(F.col("p.a").alias(left), F.col("p.b").alias(right)).agg(F.sum("baskets").alias(out))
+    # One plain explode for each side stays in generated code, which nested array functions do not.
+    firsts = counted.select(F.posexplode("items").alias("_at", "_a"), "items", "baskets")
+    both = firsts.select("_a", F.explode(F.slice("items", F.col("_at") + 2, F.size("items"))).alias("_b"), "baskets")
+    return both.groupBy(F.col("_a").alias(left), F.col("_b").alias(right)).agg(F.sum("baskets").alias(out))
 
 
 def pair_counts(sets: DataFrame, left: str = "item_1", right: str = "item_2", out: str = "together") -> DataFrame:
@@ -85,7 +78,6 @@ def block_pair_counts(items: DataFrame, basket: str, item: str, max_items: int =
         return inside
     left = blocks.where("_cut").select(basket, F.col("_block").alias("_b1"), F.col("items").alias("_x"))
     right = blocks.where("_cut").select(basket, F.col("_block").alias("_b2"), F.col("items").alias("_y"))
-    across = F.flatten(F.transform("_x", lambda x: F.transform("_y", lambda y: F.struct(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")))))
-    between = left.join(right, basket).where(F.col("_b1") < F.col("_b2")).select(F.explode(across).alias("p"))
-    between = between.groupBy("p.a", "p.b").agg(F.count(F.lit(1)).alias("together"))
+    across = left.join(right, basket).where(F.col("_b1") < F.col("_b2")).select(F.explode("_x").alias("_x"), "_y").select("_x", F.explode("_y").alias("_y"))
+    between = across.groupBy(F.least("_x", "_y").alias("a"), F.greatest("_x", "_y").alias("b")).agg(F.count(F.lit(1)).alias("together"))
     return inside.unionByName(between).groupBy("a", "b").agg(F.sum("together").alias("together"))
