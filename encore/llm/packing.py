@@ -43,8 +43,8 @@ from encore.sources.checkpoints import cut_lineage, new_folder
 ROOM, END = 4096, 1
 #: Fillings that are tried to improve on the best-fit solution.
 STEPS = 200
-#: Fillings of one sequence that are compared before the best are tried.
-CHOICE = 64
+#: Fillings of one sequence that are compared before the best are tried, and contents that are looked at for them.
+CHOICE, LOOKED_AT = 64, 5_000
 #: Words whose ids a task remembers, words that it tokenises at once, and characters of text that it cuts into words at once.
 REMEMBERED, AT_ONCE, CHARS = 250_000, 1_000, 1_000_000
 
@@ -109,8 +109,8 @@ def fewest(counts: dict[int, int], room: int = ROOM) -> int:
     return int(above + np.maximum(0, -(-(small - space) // room)).max())
 
 
-def fillings(counts: dict[int, int], room: int, waste: int) -> Iterator[tuple[int, list[tuple[int, int]]]]:
-    """Undominated contents (and the space they leave, at most ``waste``) for a space of ``room``."""
+def fillings(counts: dict[int, int], room: int, waste: int) -> Iterator[tuple[int, list[tuple[int, int]]] | None]:
+    """Undominated contents (and the space they leave, at most ``waste``) for a space of ``room``; None for every other one."""
     lengths = sorted(length for length, count in counts.items() if count)
     upto = np.cumsum([0, *(length * counts[length] for length in lengths)]).tolist()
 
@@ -123,9 +123,8 @@ def fillings(counts: dict[int, int], room: int, waste: int) -> Iterator[tuple[in
                 at += 1
         return False
 
-    def extend(chosen: dict[int, int], left: int, below: int) -> Iterator[tuple[int, list[tuple[int, int]]]]:
-        if left <= waste and not dominated(chosen, left):
-            yield left, list(chosen.items())
+    def extend(chosen: dict[int, int], left: int, below: int) -> Iterator[tuple[int, list[tuple[int, int]]] | None]:
+        yield (left, list(chosen.items())) if left <= waste and not dominated(chosen, left) else None
         for at in range(min(below, bisect_right(lengths, left)) - 1, -1, -1):
             if left - upto[at + 1] > waste:
                 return
@@ -150,7 +149,8 @@ def pack(counts: dict[int, int], room: int = ROOM, steps: int = STEPS) -> Plan:
             continue
         largest = max(left)
         rest = {**left, largest: left[largest] - 1}
-        choice = sorted(islice(fillings(rest, room - largest, waste), CHOICE), key=lambda f: f[0])
+        looked_at = islice(fillings(rest, room - largest, waste), LOOKED_AT)
+        choice = sorted(islice(filter(None, looked_at), CHOICE), key=lambda filling: filling[0])
         for _, filling in reversed(choice[:steps]):
             content = defaultdict(int, filling)
             content[largest] += 1
