@@ -7,12 +7,13 @@ What such a stretch lacks weighs at most the rest.  So of any shingles that toge
 at least one, wherever it was edited or cut.  The rarest shingles of each item that weigh so much are its
 marks.  Documents are searched for marks at every word, and the surroundings of each mark are checked in full.
 
-Items with fewer than five words say too little and are never found; null texts contain nothing.
+An item with fewer than five words is one shingle as a whole, so a text contains it if it has these words in a row.
+Items without words are never found; null texts contain nothing.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -29,11 +30,11 @@ SIMILARITY = 0.8
 PASS_CHARS = 30_000_000
 
 
-def _shingled(words: np.ndarray) -> np.ndarray:
-    """The hash of the shingle that begins at each word."""
-    factor = keys(WORDS, 13)
-    count = max(0, len(words) - WORDS + 1)
-    return mix(sum((words[k:k + count] * factor[k] for k in range(WORDS)), np.zeros(count, U)))
+def _shingled(words: np.ndarray, width: int = WORDS) -> np.ndarray:
+    """The hash of the shingle of ``width`` words that begins at each word."""
+    factor = keys(width, 13)
+    count = max(0, len(words) - width + 1)
+    return mix(sum((words[k:k + count] * factor[k] for k in range(width)), np.zeros(count, U)))
 
 
 class BenchmarkIndex:
@@ -41,9 +42,14 @@ class BenchmarkIndex:
 
     def __init__(self, items: Iterable[tuple[int, str]]):
         self.ids, self.spans, self.shingles = [], [], []
+        # Of items with fewer words than a shingle: the ids behind each hash, by number of words.
+        self.short: defaultdict[int, defaultdict[int, set[int]]] = defaultdict(lambda: defaultdict(set))
         for item, text in items:
-            shingles = _shingled(word_hashes([text.encode("utf-8", "surrogatepass")])[0])
-            if len(shingles):
+            words = word_hashes([text.encode("utf-8", "surrogatepass")])[0]
+            shingles = _shingled(words)
+            if 0 < len(words) < WORDS:
+                self.short[len(words)][int(_shingled(words, len(words))[0])].add(item)
+            elif len(shingles):
                 self.ids.append(item)
                 self.spans.append(len(shingles))
                 self.shingles.append(np.unique(shingles))
@@ -97,16 +103,28 @@ class BenchmarkIndex:
                 return True
         return False
 
+    def _short_items(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, set[int]]]:
+        """Text number and ids for every different short item in a text."""
+        for width, ids in self.short.items():
+            runs = _shingled(words, width)
+            at = np.flatnonzero(np.isin(runs, np.array(list(ids), U)))
+            text = np.searchsorted(offsets, at, "right") - 1
+            whole = at + width <= offsets[text + 1]
+            for t, run in set(zip(text[whole].tolist(), runs[at[whole]].tolist(), strict=True)):
+                yield t, ids[run]
+
     def found(self, words: np.ndarray, offsets: np.ndarray) -> list[list[int]]:
         """The ids of all items in each text; ``offsets`` says where the texts' words begin."""
         items: list[set[int]] = [set() for _ in offsets[1:]]
+        for t, ids in self._short_items(words, offsets):
+            items[t] |= ids
         shingles = _shingled(words)
         item, at = self._marked(shingles)
         text = np.searchsorted(offsets, at, "right") - 1
         whole = at + WORDS <= offsets[text + 1]
         item, at, text = item[whole], at[whole], text[whole]
         if not len(item):
-            return [[] for _ in items]
+            return [sorted(found) for found in items]
         # Marks that one stretch can hold are checked together.
         apart = (np.diff(item) != 0) | (np.diff(text) != 0) | (np.diff(at) >= np.array(self.spans)[item[1:]])
         first = np.concatenate([[0], np.flatnonzero(apart) + 1])
