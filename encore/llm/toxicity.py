@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from encore.llm.hashing import U, batches, word_hashes
 from encore.llm.tables import id_remainder, read_table
+from encore.sources.checkpoints import cut_lineage
 
 #: Labelled documents that training takes at most, chosen by a hash of their ids.
 SAMPLE = 6_000
@@ -90,13 +91,31 @@ def _swap_hashes(swaps: list[tuple[str, str]]) -> np.ndarray:
 
 
 def _examples(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The distinct features and the swaps of each text, as the bytes of their hashes."""
     for frame in frames:
-        rows = []
         for text, toxic in zip(frame["text"], frame["toxic"], strict=True):
             found, _ = _features([text.encode("utf-8", "surrogatepass")])
             swaps = _swap_hashes(identity_swaps(text))
-            rows.append((int(toxic), np.unique(found).view(np.int64), swaps.view(np.int64)))
-        yield pd.DataFrame(rows, columns=["toxic", "found", "swaps"])
+            yield pd.DataFrame({"toxic": [int(toxic)], "found": [np.unique(found).tobytes()], "swaps": [swaps.tobytes()]})
+
+
+def _feature_counts(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How many texts of a batch have each feature, and how many of these are toxic."""
+    for frame in frames:
+        found = [np.frombuffer(f, np.int64) for f in frame["found"]]
+        words, at = np.unique(np.concatenate([np.zeros(0, np.int64), *found]), return_inverse=True)
+        label = np.repeat(frame["toxic"].to_numpy(np.int64), [len(f) for f in found])
+        yield pd.DataFrame({"word": words, "times": np.bincount(at, minlength=len(words)),
+                            "toxic": np.bincount(at, label, len(words)).astype(np.int64)})
+
+
+def _is_telling(times: np.ndarray, toxic: np.ndarray, rate: float) -> np.ndarray:
+    """Features of three texts or more whose share of toxic ones is no chance, if ``rate`` of all texts are toxic."""
+    return (times >= 3) & (np.abs(toxic - times * rate) >= 3 * np.sqrt(times * rate * (1 - rate)))
+
+
+def _toxic_rate(toxic: float, n: int) -> float:
+    return min(max(toxic / n, 1 / (n + 1)), n / (n + 1))
 
 
 def fit(labels: np.ndarray, found: list[np.ndarray], swaps: np.ndarray, *, sparsity: float = 3e-5,
@@ -110,11 +129,10 @@ def fit(labels: np.ndarray, found: list[np.ndarray], swaps: np.ndarray, *, spars
     n = len(labels)
     words, column = np.unique(np.concatenate(found), return_inverse=True)
     row = np.repeat(np.arange(n), [len(f) for f in found])
-    rate = min(max(labels.mean(), 1 / (n + 1)), n / (n + 1))
+    rate = _toxic_rate(labels.sum(), n)
     times = np.bincount(column, minlength=len(words))
     toxic = np.bincount(column, labels[row], minlength=len(words))
-    telling = np.abs(toxic - times * rate) >= 3 * np.sqrt(times * rate * (1 - rate))
-    kept = np.flatnonzero((telling & (times >= 3)) | np.isin(words, swaps))
+    kept = np.flatnonzero(_is_telling(times, toxic, rate) | np.isin(words, swaps))
     place = np.full(len(words), -1)
     place[kept] = np.arange(len(kept))
     inside = place[column] >= 0
@@ -152,14 +170,37 @@ def fit(labels: np.ndarray, found: list[np.ndarray], swaps: np.ndarray, *, spars
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
-    """A model from at most ``sample`` labelled documents; ``labels`` has ``doc_id`` and ``toxic``."""
+    """A model from at most ``sample`` labelled documents; ``labels`` has ``doc_id`` and ``toxic``.
+
+    Features are counted where the texts are.  Only the telling ones and group names come to the driver, so what it
+    holds does not grow with the length of the texts.
+    """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     texts = docs.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(known), "doc_id")
-    rows = (texts.groupBy("doc_id").agg(F.max("text").alias("text"), F.max("toxic").alias("toxic")).select("text", "toxic")
-            .mapInPandas(_examples, "toxic int, found array<bigint>, swaps array<bigint>").toPandas())
-    return fit(rows["toxic"].to_numpy(np.float64), [np.asarray(f, np.int64).view(U) for f in rows["found"]],
-               np.concatenate([np.zeros(0, np.int64), *rows["swaps"]]).astype(np.int64).view(U).reshape(-1, 2))
+    examples = cut_lineage(texts.groupBy("doc_id").agg(F.max("text").alias("text"), F.max("toxic").alias("toxic")).select("text", "toxic")
+                           .mapInPandas(_examples, "toxic int, found binary, swaps binary"))
+    n, toxic = examples.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).head()
+    if not n:
+        return fit(np.zeros(0), [], np.zeros((0, 2), U))
+    rate = _toxic_rate(toxic, n)
+    counted = examples.select("toxic", "found").mapInPandas(_feature_counts, "word bigint, times bigint, toxic bigint")
+    counted = counted.groupBy("word").agg(F.sum("times").alias("times"), F.sum("toxic").alias("toxic")).where("times >= 3")
+
+    def telling(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield frame.loc[_is_telling(frame["times"].to_numpy(), frame["toxic"].to_numpy(), rate), ["word"]]
+
+    names = _swap_hashes([(name, name) for group in IDENTITIES for name in group]).view(np.int64)
+    words = np.union1d([row["word"] for row in counted.mapInPandas(telling, "word bigint").collect()], names).astype(np.int64)
+
+    def trimmed(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield frame.assign(found=[np.intersect1d(np.frombuffer(f, np.int64), words, assume_unique=True).tobytes() for f in frame["found"]])
+
+    rows = examples.mapInPandas(trimmed, examples.schema).collect()
+    return fit(np.array([row["toxic"] for row in rows], np.float64), [np.frombuffer(row["found"], U) for row in rows],
+               np.frombuffer(b"".join(row["swaps"] for row in rows), U).reshape(-1, 2))
 
 
 def toxicity_of(model: ToxicityModel):
