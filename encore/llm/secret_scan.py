@@ -22,7 +22,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.tables import bound, read_table
+from encore.llm.tables import bound, read_table, scanned
 
 ASSIGNMENT = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
               r"""([A-Za-z0-9+/_.=-]+)""")
@@ -44,6 +44,8 @@ ORDINARY = (r"(?<![A-Za-z0-9])(([A-Z]?[a-z]{1,18}([A-Z][a-z]{1,18}){0,20}|[A-Z]{
 ALLOWED = r"EXAMPLE|^[0-9a-fA-F]{8}-([0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}$"
 
 SPAN = "struct<start:int,rank:int,kind:string,end:int>"
+#: Characters of a text that are looked through for the next piece when it is taken apart.
+CHUNK = 4096
 
 
 def _span(start: Column, rank: int, kind: str, end: Column) -> Column:
@@ -51,26 +53,28 @@ def _span(start: Column, rank: int, kind: str, end: Column) -> Column:
                     end.cast("int").alias("end"))
 
 
+def _no_spans() -> Column:
+    return F.array().cast(f"array<{SPAN}>")
+
+
 def _located(text: Column, pattern: str, keep, rank: int, kind: str) -> Column:
     """Spans of the leftmost non-overlapping matches for whose text ``keep`` holds.
 
     A match starts after all the text between matches and all the matches before it.
     """
     def walk(parts: Column) -> Column:
-        found, gaps = parts["found"], parts["gaps"]
-        start = F.struct(F.lit(0).alias("at"), F.lit(0).alias("i"), F.array().cast(f"array<{SPAN}>").alias("spans"))
-
-        def step(state: Column, match: Column) -> Column:
-            begin = state["at"] + F.length(F.get(gaps, state["i"]))
-            end = begin + F.length(match)
-            spans = F.when(keep(match), F.array_append(state["spans"], _span(begin, rank, kind, end)))
-            return F.struct(end.alias("at"), (state["i"] + 1).alias("i"), spans.otherwise(state["spans"]).alias("spans"))
+        def step(at: Column, part: Column) -> tuple[Column, Column]:
+            begin = at + F.length(part["gaps"])
+            end = begin + F.length(part["found"])
+            return end, F.when(keep(part["found"]), F.array(_span(begin, rank, kind, end))).otherwise(_no_spans())
 
-        return F.aggregate(found, start, step, lambda state: state["spans"])
+        # After the last match there is a gap only.
+        pairs = F.slice(F.arrays_zip(parts["gaps"], parts["found"]), F.lit(1), F.size(parts["found"]))
+        return scanned(pairs, F.lit(0), step, SPAN)
 
     parts = F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"),
                      F.split(text, pattern, -1).alias("gaps"))
-    return F.when(text.rlike(pattern), bound(parts, walk)).otherwise(F.array().cast(f"array<{SPAN}>"))
+    return F.when(text.rlike(pattern), bound(parts, walk)).otherwise(_no_spans())
 
 
 def known_secrets(text: Column) -> Column:
@@ -137,12 +141,24 @@ def all_secrets(text: Column) -> Column:
     """Spans of known forms, and of random strings that no known form overlaps."""
     text = F.coalesce(text, F.lit(""))
 
-    def joined(known: Column) -> Column:
-        apart = F.filter(random_strings(text), lambda s: ~F.exists(
-            known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
-        return F.array_sort(F.concat(known, apart))
+    def known(span: Column) -> Column:
+        return span["rank"] < len(KINDS)
+
+    def after_known(end: Column, span: Column) -> tuple[Column, Column]:
+        """Drop random strings that begin before the ``end`` of the known forms so far."""
+        return (F.when(known(span), F.greatest(end, span["end"])).otherwise(end),
+                F.when(known(span) | (span["start"] >= end), F.array(span)).otherwise(_no_spans()))
+
+    def before_known(start: Column, span: Column) -> tuple[Column, Column]:
+        """Going backwards, drop random strings that end after the ``start`` of the next known form."""
+        return (F.when(known(span), span["start"]).otherwise(start),
+                F.when(known(span) | (span["end"] <= start), F.array(span)).otherwise(_no_spans()))
 
-    return bound(known_secrets(text), joined)
+    def apart(spans: Column) -> Column:
+        rest = F.reverse(scanned(spans, F.lit(0), after_known, SPAN))
+        return F.reverse(scanned(rest, F.lit(2 ** 31 - 1), before_known, SPAN))
+
+    return bound(F.array_sort(F.concat(known_secrets(text), random_strings(text))), apart)
 
 
 def _listed(spans: Column) -> Column:
@@ -161,16 +177,25 @@ def redact_secrets(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     """
     text = F.col("text")
 
-    def rebuilt(spans: Column) -> Column:
-        start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
+    def without(spans: Column, chunks: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            """The text from ``start`` to ``end``; a place in a string is found by counting from its beginning."""
+            first, last = (F.call_function("div", at, F.lit(CHUNK)).cast("int") for at in (start, end))
+            return F.substring(F.array_join(F.slice(chunks, first + 1, last - first + 1), ""), start - first * CHUNK + 1, end - start)
 
-        def step(state: Column, s: Column) -> Column:
-            gap = F.substring(text, state["at"] + 1, s["start"] - state["at"])
-            out = F.when(s["start"] < state["at"], state["out"]).otherwise(F.concat(state["out"], gap, F.lit(mark)))
-            return F.struct(out.alias("out"), F.greatest(state["at"], s["end"]).alias("at"))
+        def step(at: Column, s: Column) -> tuple[Column, Column]:
+            pieces = F.when(s["start"] < at, F.array().cast("array<string>")).otherwise(F.array(between(at, s["start"]), F.lit(mark)))
+            return F.greatest(at, s["end"]), pieces
 
-        return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(
-            spans, start, step, lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text)))))
+        # An empty secret at the end brings the rest of the text, and a mark too many.
+        end = F.length(text)
+        rest = F.array(F.struct(end.alias("start"), F.lit(0).alias("rank"), F.lit("").alias("kind"), end.alias("end")))
+        return bound(scanned(F.concat(spans, rest), F.lit(0), step, "string"),
+                     lambda pieces: F.array_join(F.slice(pieces, F.lit(1), F.size(pieces) - 1), ""))
+
+    def rebuilt(spans: Column) -> Column:
+        chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK}}}"), F.lit(0))
+        return F.when(F.size(spans) == 0, text).otherwise(bound(chunks, lambda c: without(spans, c)))
 
     clean = docs.withColumn("text", bound(all_secrets(text), rebuilt))
     if "n_chars" in docs.columns:
