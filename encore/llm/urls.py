@@ -7,12 +7,13 @@ judged by the difference of its log-likelihoods under both models, divided by it
 threshold lies between the mean differences of accepted and rejected examples, nearer to the one
 that spreads less.  Digits all count as ``0``.
 
-The models are two tables of fixed size: ``CELLS`` counts for each order, addressed by a hash of the
-characters.  So scoring needs no join and no shuffle, whatever the number of URLs.
+The models count every string of up to five characters exactly.  What a character adds to the difference
+depends on it and the four before it, so it is worked out once for each such run in the corpus and joined to the URLs.
 
 Host: after the first ``://`` up to ``/``, ``?``, ``#`` or the end, with A-Z lower-cased.  Path: from
 there up to ``?``, ``#`` or the end.  Both are empty where the url is null or has no ``://``.  An empty
-URL, and every URL while examples of either kind are missing, is allowed unless a rule blocks it.
+URL, and every URL while examples of either kind are missing, is allowed unless a rule blocks it.  Repeated rows
+stay, each with the same verdict.
 """
 
 from __future__ import annotations
@@ -22,13 +23,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.tables import bound, read_table
+from encore.llm.tables import read_table
+from encore.operators.joins import lookup_join
+from encore.sources.checkpoints import cut_lineage
 
 #: Verdict and rule: a host with all its subdomains, then the start of the path.
 RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
          ("block", "net/es/"), ("block", "net/fr/"))
 ORDER = 5
-CELLS = 8192
 SMOOTHING = 2.0
 PAD = "^"
 
@@ -55,50 +57,62 @@ def matched_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
 
 
 def _subject(host: Column, path: Column) -> Column:
-    """What the models read: padded so that the first character has a context too."""
-    return F.concat(F.lit(PAD * (ORDER - 1)), F.regexp_replace(F.concat(host, path), "[0-9]", "0"), F.lit("$"))
+    """What the models read: padded so that the first character has a context too.
 
-
-def _grams(subject: Column) -> Column:
-    return F.transform(F.sequence(F.lit(1), F.length(subject) - ORDER + 1), lambda i: F.substring(subject, i, F.lit(ORDER)))
+    Characters beyond the basic plane all count as one, as patterns would take them for two.
+    """
+    text = F.regexp_replace(F.regexp_replace(F.concat(host, path), "[0-9]", "0"), r"[^\x{0}-\x{FFFF}]", "\uFFFD")
+    return F.concat(F.lit(PAD * (ORDER - 1)), text, F.lit("$"))
 
 
-def _cell(gram: Column, order: int) -> Column:
-    return F.pmod(F.xxhash64(gram), F.lit(CELLS)).cast("int") + order * CELLS
+def _grams(subject: Column) -> Column:
+    """Every run of ``ORDER`` characters, found in one pass over the text."""
+    return F.regexp_extract_all(subject, F.lit(f"(?s)(?=(.{{{ORDER}}}))"), F.lit(1))
 
 
-def train_counts(examples: DataFrame) -> tuple[list[int], list[int]]:
-    """How often the characters of each cell occur in accepted and in rejected examples.
+def count_strings(examples: DataFrame) -> DataFrame:
+    """``chars``, and how often they end a run of characters in accepted (``yes``) and in rejected (``no``) examples.
 
-    ``examples`` has ``subject`` and boolean ``accepted``.  Cells of order 0 hold the length of all texts.
+    ``examples`` has ``subject`` and boolean ``accepted``.  The empty string counts all characters.
     """
     grams = (examples.select("accepted", F.explode(_grams(F.col("subject"))).alias("gram")).groupBy("gram")
              .agg(F.count_if("accepted").alias("yes"), F.count_if(~F.col("accepted")).alias("no")))
-    cells = F.array(*[_cell(F.right("gram", F.lit(k)), k) for k in range(ORDER + 1)])
-    sums = grams.select(F.explode(cells).alias("cell"), "yes", "no").groupBy("cell").agg(F.sum("yes").alias("yes"), F.sum("no").alias("no"))
-    yes, no = [0] * ((ORDER + 1) * CELLS), [0] * ((ORDER + 1) * CELLS)
-    for row in sums.collect():  # one row for each cell at most
-        yes[row["cell"]], no[row["cell"]] = row["yes"], row["no"]
-    return yes, no
-
-
-def ratio(subject: Column, counts: tuple[list[int], list[int]]) -> Column:
-    """Log-likelihood difference per character between the models of accepted and rejected URLs."""
-    def probability(gram: Column, seen: Column) -> Column:
+    ends = F.array(*[F.right("gram", F.lit(k)) for k in range(ORDER + 1)])
+    return grams.select(F.explode(ends).alias("chars"), "yes", "no").groupBy("chars").agg(F.sum("yes").alias("yes"), F.sum("no").alias("no"))
+
+
+def gram_ratios(grams: DataFrame, counts: DataFrame) -> DataFrame:
+    """``gram`` and ``value``: the log-likelihood difference of its last character after the others, for distinct ``grams``."""
+    orders = F.explode(F.sequence(F.lit(1), F.lit(ORDER))).alias("order")
+    parts = grams.select("gram", orders).withColumn("chars", F.right("gram", F.col("order")))
+    parts = parts.withColumn("context", F.left("chars", F.col("order") - 1))
+    parts = lookup_join(parts, counts, "chars", "left")
+    parts = lookup_join(parts, counts.toDF("context", "context_yes", "context_no"), "context", "left")
+    kinds = [f"{context}{kind}" for kind in ("yes", "no") for context in ("", "context_")]
+    each = parts.groupBy("gram").agg(*[
+        F.coalesce(F.max(F.when(F.col("order") == k, F.col(kind))), F.lit(0)).alias(f"{kind}_{k}") for kind in kinds for k in range(1, ORDER + 1)])
+
+    def probability(kind: str) -> Column:
         """Of the last character after those before it; a context counts as often as its own characters occur."""
         p = F.lit(1 / 256)
-        for order in range(1, ORDER + 1):
-            last = F.right(gram, F.lit(order))
-            times, context = F.get(seen, _cell(last, order)), F.get(seen, _cell(F.left(last, F.lit(order - 1)), order - 1))
+        for k in range(1, ORDER + 1):
+            times, context = F.col(f"{kind}_{k}"), F.col(f"context_{kind}_{k}")
             p = (times + SMOOTHING * p) / (F.greatest(context, times) + SMOOTHING)
         return p
 
-    def total(yes: Column, no: Column) -> Column:
-        return F.aggregate(_grams(subject), F.lit(0.0), lambda sum_, gram: sum_ + F.log(
-            probability(gram, yes) / probability(gram, no)))
+    return each.select("gram", F.log(probability("yes") / probability("no")).alias("value"))
+
 
-    yes, no = (F.split(F.lit(",".join(map(str, table))), ",").cast("array<double>") for table in counts)
-    return bound(yes, lambda y: bound(no, lambda n: total(y, n))) / (F.length(subject) - ORDER + 1)
+def url_ratios(urls: DataFrame) -> DataFrame:
+    """``url_key`` and ``ratio``: the mean log-likelihood difference of a URL's characters between accepted and rejected URLs.
+
+    ``urls`` has ``url_key``, ``subject`` and ``says``, the verdict of a rule or null.
+    """
+    counts = cut_lineage(count_strings(urls.where("says IS NOT NULL").select("subject", (F.col("says") == "allow").alias("accepted"))))
+    spelled = urls.select("url_key", F.explode(_grams(F.col("subject"))).alias("gram"))
+    values = cut_lineage(gram_ratios(spelled.select("gram").distinct(), counts))
+    # The characters of a URL are together, so their mean is nearly complete before anything is shuffled.
+    return lookup_join(spelled, values, "gram").groupBy("url_key").agg(F.avg("value").alias("ratio"))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
@@ -107,17 +121,17 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> Da
     parts = pages.select("page_id", host.alias("host"), path.alias("path"))
     rule, says = matched_rule(F.col("host"), F.col("path"), rules)
     parts = parts.select("*", rule.alias("rule"), says.alias("says"), _subject(F.col("host"), F.col("path")).alias("subject"))
-    examples = parts.where("says IS NOT NULL").select("subject", (F.col("says") == "allow").alias("accepted"))
-    counts = train_counts(examples)
-    spread = {r["accepted"]: r for r in examples.select("accepted", ratio(F.col("subject"), counts).alias("r"))
-              .groupBy("accepted").agg(F.avg("r").alias("mean"), F.stddev_pop("r").alias("sd")).collect()}
+    # Repeated rows have one key and the same ratio.
+    parts = parts.withColumn("url_key", F.struct(F.xxhash64("page_id", "subject").alias("a"), F.hash("subject").alias("b")))
+    judged = parts.drop("subject").join(cut_lineage(url_ratios(parts)), "url_key")
+    spread = {r["says"]: r for r in judged.where("says IS NOT NULL").groupBy("says").agg(
+        F.avg("ratio").alias("mean"), F.stddev_pop("ratio").alias("sd")).collect()}
     threshold = float("-inf")
     if len(spread) == 2:
-        yes, no = spread[True], spread[False]
+        yes, no = spread["allow"], spread["block"]
         width = yes["sd"] + no["sd"]
         share = no["sd"] / width if width else 0.5
         threshold = no["mean"] + share * (yes["mean"] - no["mean"])
-    judged = parts.select("page_id", "host", "path", "rule", "says", ratio(F.col("subject"), counts).alias("ratio"))
     method = F.when((F.col("ratio") >= threshold) | ((F.col("host") == "") & (F.col("path") == "")), "allow").otherwise("block")
     return judged.select("page_id", "host", "path", "rule", F.coalesce("says", method).alias("verdict"), "ratio")
 
