@@ -48,6 +48,11 @@ def month_name(ts: str | Column = "invoice_date") -> Column:
     return F.date_format(_col(ts), "MMMM")
 
 
+def place_name(c: str | Column) -> Column:
+    """A country or city in lower case without outer spaces, so that spellings differing only in these are one."""
+    return F.lower(F.trim(_col(c)))
+
+
 def full_name(first: str | Column = "first_name", last: str | Column = "last_name") -> Column:
     """First name, a space, last name; NULL when either part is NULL."""
     return F.concat(_col(first), F.lit(" "), _col(last))

@@ -264,19 +264,23 @@ FROM k a LEFT JOIN k b ON b.idx + 12 = a.idx ORDER BY a.date_month
 """
 
 
-@report
-def rolling_3_month_revenue(store: Store) -> DataFrame:
-    """Gap-filled monthly header revenue with a three-month moving total."""
+def filled_months(store: Store) -> DataFrame:
+    """Header revenue of every month from the first to the last with sales: date_month, revenue (0.00 where nothing was charged)."""
     monthly = monthly_header(store).select("date_month", "revenue")
     first_of = F.to_date(F.concat(F.col("date_month"), F.lit("-01")))
     span = monthly.agg(F.min(first_of).alias("lo"), F.max(first_of).alias("hi"))
     calendar = span.where(F.col("lo").isNotNull()).select(
         F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("d")
     ).select(F.date_format("d", "yyyy-MM").alias("date_month"))
-    filled = calendar.join(monthly, "date_month", "left").select(
+    return calendar.join(monthly, "date_month", "left").select(
         "date_month", money(F.coalesce("revenue", F.lit(0))).alias("revenue"))
+
+
+@report
+def rolling_3_month_revenue(store: Store) -> DataFrame:
+    """Gap-filled monthly header revenue with a three-month moving total."""
     window = _by_month().rowsBetween(-2, Window.currentRow)
-    return filled.withColumn("rolling_3", money(F.sum("revenue").over(window))).orderBy("date_month")
+    return filled_months(store).withColumn("rolling_3", money(F.sum("revenue").over(window))).orderBy("date_month")
 
 
 ROLLING_3_MONTH_REVENUE_SQL = f"""
@@ -293,6 +297,46 @@ FROM f ORDER BY date_month
 """
 
 
+@report
+def revenue_seasonality(store: Store) -> DataFrame:
+    """Monthly header revenue as trend times season times remainder.
+
+    The trend is the mean of a year around the month, whose first and last months count half.  The season of a calendar
+    month is its mean share of the trend, scaled so that the twelve seasons average 1.
+    """
+    def around(months: int):
+        return _by_month().rowsBetween(-months, months)
+
+    # The months before and after by half a year are in the wider sum only, so they count half.
+    twice = F.sum("revenue").over(around(6)) + F.sum("revenue").over(around(5))
+    trend = F.when(F.count(one()).over(around(6)) == 13, twice.cast("double") / 24)
+    months = filled_months(store).withColumn("trend", trend).withColumn("month", F.substring("date_month", 6, 2))
+    ratio = F.col("revenue").cast("double") / F.when(F.col("trend") != 0, F.col("trend"))
+    seasons = months.groupBy("month").agg(F.avg(ratio).alias("mean"))
+    whole = Window.partitionBy(F.lit(1))  # twelve rows
+    overall = F.avg("mean").over(whole)
+    seasons = seasons.select("month", F.when((F.count("mean").over(whole) == 12) & (overall != 0), F.col("mean") / overall).alias("season"))
+    expected = F.col("trend") * F.col("season")
+    remainder = F.col("revenue").cast("double") / F.when(expected != 0, expected)
+    return months.join(seasons, "month").select("date_month", "revenue", "trend", "season", remainder.alias("remainder")).orderBy("date_month")
+
+
+REVENUE_SEASONALITY_SQL = f"""
+WITH {Q.MONTHLY},
+cal AS (SELECT strftime(d, '%Y-%m') AS date_month, row_number() OVER (ORDER BY d) AS i
+        FROM (SELECT unnest(generate_series(min(strptime(date_month || '-01', '%Y-%m-%d')),
+                                           max(strptime(date_month || '-01', '%Y-%m-%d')), INTERVAL 1 MONTH)) AS d FROM monthly) s),
+f AS (SELECT c.i, c.date_month, CAST(coalesce(m.revenue, 0) AS DECIMAL(20,2)) AS revenue FROM cal c LEFT JOIN monthly m ON c.date_month = m.date_month),
+t AS (SELECT a.i, a.date_month, a.revenue, CASE WHEN count(*) = 13 THEN
+             CAST(sum(CASE WHEN abs(a.i - b.i) = 6 THEN b.revenue ELSE 2 * b.revenue END) AS DOUBLE) / 24 END AS trend
+      FROM f a JOIN f b ON b.i BETWEEN a.i - 6 AND a.i + 6 GROUP BY 1, 2, 3),
+m AS (SELECT substr(date_month, 6, 2) AS month, avg(CASE WHEN trend <> 0 THEN revenue / trend END) AS mean FROM t GROUP BY 1),
+s AS (SELECT month, CASE WHEN (SELECT count(mean) FROM m) = 12 AND (SELECT avg(mean) FROM m) <> 0 THEN mean / (SELECT avg(mean) FROM m) END AS season FROM m)
+SELECT t.date_month, t.revenue, t.trend, s.season, CASE WHEN t.trend * s.season <> 0 THEN t.revenue / (t.trend * s.season) END AS remainder
+FROM t JOIN s ON substr(t.date_month, 6, 2) = s.month ORDER BY 1
+"""
+
+
 @report
 def new_vs_returning_revenue(store: Store) -> DataFrame:
     """Per month: first-time and returning buyers and the header revenue of each group."""

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions import sqltext as Q
 from encore.functions.measures import full_name, money, month_label, rounded_ratio
 from encore.operators.hierarchy import roll_up
 from encore.operators.ranking import rank_desc
+from encore.operators.running import running_total
 from encore.plans.base import report
 from encore.plans.common import one, buyer_spend
+from encore.sources.checkpoints import cut_lineage
 from encore.sources.store import Store
 
 
@@ -129,3 +131,46 @@ SELECT o.employee_id,
        CAST(o.own + coalesce(t.team_own, 0) AS DECIMAL(20,2)) AS team_revenue
 FROM own o LEFT JOIN dep d ON o.employee_id = d.employee_id LEFT JOIN team t ON o.employee_id = t.employee_id
 """
+
+
+# A candidate's new places are listed in runs of so many.
+RUN = 10_000
+
+
+def _placed(rows: DataFrame, *order: Column) -> DataFrame:
+    """``rows`` plus ``place``: 1, 2, 3 and so on in ``order``."""
+    return running_total(rows.withColumn("_none", F.lit(0)), "_none", order, "_sum", "place").drop("_none", "_sum")
+
+
+@report
+def rep_assignment(store: Store) -> DataFrame:
+    """Give every buyer whom no employee serves to an employee who serves some, always to the one with the fewest buyers.
+
+    Handing buyers out one at a time fills places in a fixed order: by how many buyers the employee has before, then by
+    employee id.  So the places are listed up to the level that the last buyer reaches, numbered like the buyers, and joined.
+    """
+    buyers = store.buyer.select("customer_id", "support_rep_id")
+    reps = store.employee.select(F.col("employee_id").alias("support_rep_id"))
+    unserved = cut_lineage(_placed(buyers.join(reps, "support_rep_id", "left_anti"), F.asc("customer_id")))
+    served = buyers.groupBy("support_rep_id").agg(F.count(one()).alias("load"))
+    candidates = served.join(reps, "support_rep_id").select(F.col("support_rep_id").alias("employee_id"), "load")
+
+    # The first n candidates by load share all new buyers if lifting them to the load of the n-th takes no more than there are.
+    loads = cut_lineage(running_total(candidates, "load", [F.asc("load"), F.asc("employee_id")], "loads", "n"))
+    new = unserved.count()
+    sharing = loads.where(F.col("n") * F.col("load") - F.col("loads") <= new)
+    last = sharing.orderBy(F.desc("n")).limit(1).select(F.call_function("div", F.col("loads") + new, F.col("n"))).scalar()
+    runs = sharing.select("employee_id", last.alias("last"), F.explode(F.sequence("load", last, F.lit(RUN))).alias("first")).repartition("employee_id", "first")
+    places = runs.select("employee_id", F.explode(F.sequence("first", F.least("last", F.col("first") + RUN - 1))).alias("before"))
+    return unserved.join(_placed(places, F.asc("before"), F.asc("employee_id")), "place").select(
+        "customer_id", F.col("support_rep_id").alias("old_rep_id"), "employee_id", (F.col("before") + 1).alias("buyers_served"))
+
+
+REP_ASSIGNMENT_SQL = """
+WITH u AS (SELECT customer_id, support_rep_id AS old_rep_id, row_number() OVER (ORDER BY customer_id) AS place
+           FROM buyer WHERE support_rep_id IS NULL OR support_rep_id NOT IN (SELECT employee_id FROM employee)),
+c AS (SELECT e.employee_id, count(*) AS load FROM buyer b JOIN employee e ON b.support_rep_id = e.employee_id GROUP BY 1),
+p AS (SELECT employee_id, before, row_number() OVER (ORDER BY before, employee_id) AS place
+      FROM (SELECT employee_id, unnest(generate_series(load, load + (SELECT count(*) FROM u))) AS before FROM c))
+SELECT u.customer_id, u.old_rep_id, p.employee_id, p.before + 1 AS buyers_served FROM u JOIN p ON u.place = p.place
+"""

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
+import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from decimal import Decimal
 
 import pytest
@@ -113,3 +115,39 @@ def test_a_table_is_replaced_and_survives_a_failed_run(spark):
     assert sorted(r.id for r in spark.read.parquet(folder).collect()) == [0, 1, 2, 3, 4]
     assert sorted(r.id for r in replace_table(spark.range(7, 9), folder).collect()) == [7, 8]
     assert spark.read.parquet(folder).count() == 2
+
+
+def test_market_taste_by_hand(spark):
+    """Peru spends 6 of 8 on Rock and all countries 6 of 10; Chile never bought Rock; Cuba's only line has no price."""
+    made = store(
+        spark, buyer=[buyer(1, country="Peru"), buyer(2, country=" PERU "), buyer(3, country="Chile"), buyer(4, country="Cuba")],
+        invoice=[invoice(i, i) for i in (1, 2, 3, 4)] + [invoice(5, 99)],
+        invoice_line=[line(1, 1, 1, "2.00"), line(1, 1, 1, "2.00"), line(2, 2, 2, "2.00", 2), line(3, 2, 3, "2.00"), line(4, 3, 3, "2.00"), line(5, 4, 3, None),
+                      line(6, 5, 1, "9.00"), line(7, 1, 4, "9.00")],
+        track=[track(1, genre=1), track(2, genre=2), track(3, genre=3), track(4, genre=None)],
+        genre=[{"genre_id": 1, "name": "Rock"}, {"genre_id": 2, "name": "Rock"}, {"genre_id": 3, "name": "Jazz"}])
+    rows = {(r.country, r.genre): (r.revenue, r.pct_of_country, r.affinity) for r in assortment.market_taste(made).collect()}
+    assert rows == {
+        ("peru", "Rock"): (D("6.00"), D("75.00"), pytest.approx(1.25)), ("peru", "Jazz"): (D("2.00"), D("25.00"), pytest.approx(0.625)),
+        ("chile", "Rock"): (D("0.00"), D("0.00"), 0.0), ("chile", "Jazz"): (D("2.00"), D("100.00"), pytest.approx(2.5)),
+        ("cuba", "Rock"): (D("0.00"), None, None), ("cuba", "Jazz"): (D("0.00"), None, None)}
+    assert assortment.market_taste(store(spark)).count() == 0
+
+
+@pytest.mark.parametrize("min_share", ["2.5", "10", "4"])
+def test_bundles_equal_brute_force(spark, min_share):
+    """200 baskets, some with a planted set of four or five; 2.5, 4 and 10 percent are whole numbers of baskets."""
+    made = random.Random(9)
+    planted = [(1, 2, 3, 4), (3, 5, 8, 13, 21), (30, 31, 32)]
+    baskets = [{*made.choice(planted)[:made.choice((3, 4, 5))], *made.sample(range(40), made.randint(0, 4))} if i % 3 else {made.randrange(40)} for i in range(200)]
+    lines = [(i, item) for i, basket in enumerate(baskets) for item in basket]
+    rows = [line(n, i, item, "0.99") for n, (i, item) in enumerate(lines + lines[:40])] + [line(9000 + n, 999, n, "0.99") for n in range(5)]
+    found = assortment.track_bundles(store(spark, invoice=[invoice(i) for i in range(230)], invoice_line=rows), min_share=min_share).collect()
+    held = Counter(subset for basket in baskets for size in range(1, len(basket) + 1) for subset in itertools.combinations(sorted(basket), size))
+    expected = {s: (n, n / 200 / math.prod(held[i,] / 200 for i in s)) for s, n in held.items() if len(s) > 2 and n * 100 >= 200 * Decimal(min_share)}
+    assert len(found) == len(expected) and any(len(s) > 3 for s in expected)
+    assert {tuple(r.tracks): (r.invoices, pytest.approx(r.lift)) for r in found} == expected
+
+
+def test_bundles_of_an_empty_store(spark):
+    assert assortment.track_bundles(store(spark)).count() == 0
