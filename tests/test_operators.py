@@ -214,3 +214,16 @@ def test_roll_up_of_a_chain_of_ten_thousand(spark):
         F.count("*"), F.sum(F.when(F.col("depth") == F.col("node"), 1)), F.sum(F.when(F.col("below") == 9999 - F.col("node"), 1)),
         F.sum(F.when(F.col("total") == 10_000 - F.col("node"), 1))).head()
     assert tuple(summary) == (10_000,) * 4
+
+
+def test_lookup_rows_of_any_width_are_not_broadcast_by_their_number(spark):
+    fact = spark.range(100).withColumnRenamed("id", "k")
+    dim = fact.withColumn("others", F.sequence(F.lit(0), F.col("k")))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = lookup_join(fact, dim, "k")
+        assert joined.count() == 100
+        assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
