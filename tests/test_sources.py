@@ -8,11 +8,13 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from encore.plans import quality
 from encore.sources.checkpoints import new_folder
 from encore.sources.csv_io import read_report_csv, write_report_csv
 from encore.sources.ingest import ingest_store
 from encore.sources.schemas import TABLE_SCHEMAS, TABLES
 from encore.sources.store import SchemaMismatch, read_table
+from tests.builders import buyer, invoice, line, store, track
 
 SCHEMA = "name string, amount decimal(20,2), n bigint"
 ROWS = [("Zoë, \"the\" Café", Decimal("1.50"), 1), (None, None, None), ("  spaced  ", Decimal("-0.05"), 3), ("", Decimal("0.00"), 0)]
@@ -82,3 +84,24 @@ def test_ingest_drops_repeats_and_quarantines_dangling_lines(spark):
     assert spark.sql("SELECT count(*) FROM invoice_line").first()[0] == 1
     again = {r[0]: tuple(r[1:]) for r in ingest_store(spark, source, target).collect()}
     assert again == stats
+
+
+def test_lines_of_a_large_store_are_dealt_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr("encore.sources.store.TASK_LINES", 10)
+    made = store(spark, invoice_line=[line(i % 40, i % 3, i % 40 % 7, "0.99") for i in range(80)])
+    for lines in (made.lines("track_id"), made.lines_by_invoice("track_id")):
+        assert lines.count() == 40 and lines.rdd.getNumPartitions() == 8
+
+
+# Reports that read each order line once.
+LINE_REPORTS = [
+    quality.revenue_reconciliation,
+]
+
+
+@pytest.mark.parametrize("report", LINE_REPORTS)
+def test_reports_deal_the_lines_of_a_large_store(spark, monkeypatch, report):
+    monkeypatch.setattr("encore.sources.store.TASK_LINES", 1)
+    made = store(spark, invoice=[invoice(1, 1, total="1.00")], buyer=[buyer(1)], track=[track(1, genre=1)],
+                 genre=[{"genre_id": 1, "name": "Rock"}], invoice_line=[line(i, 1, 1, "0.99") for i in range(5)])
+    assert "hashpartitioning(invoice_line_id" in report(made)._jdf.queryExecution().executedPlan().toString().split("REPARTITION_BY_NUM")[0]
