@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from encore.plans import quality
+from encore.plans import quality, revenue
 from encore.sources.checkpoints import new_folder
 from encore.sources.csv_io import read_report_csv, write_report_csv
 from encore.sources.ingest import ingest_store
@@ -96,6 +96,7 @@ def test_lines_of_a_large_store_are_dealt_by_their_number(spark, monkeypatch):
 # Reports that read each order line once.
 LINE_REPORTS = [
     quality.revenue_reconciliation,
+    revenue.monthly_revenue,
 ]
 
 
