@@ -98,6 +98,7 @@ LINE_REPORTS = [
     quality.revenue_reconciliation,
     revenue.monthly_revenue,
     accounts.customer_profiles,
+    revenue.basket_size_distribution,
 ]
 
 
