@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from encore.plans import accounts, quality, revenue
+from encore.plans import accounts, customers, quality, revenue
 from encore.sources.checkpoints import new_folder
 from encore.sources.csv_io import read_report_csv, write_report_csv
 from encore.sources.ingest import ingest_store
@@ -99,6 +99,7 @@ LINE_REPORTS = [
     revenue.monthly_revenue,
     accounts.customer_profiles,
     revenue.basket_size_distribution,
+    customers.customer_genre_diversity,
 ]
 
 
