@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from encore.operators.pairs import basket_items
 from encore.plans import accounts, customers, quality, revenue
 from encore.sources.checkpoints import new_folder
 from encore.sources.csv_io import read_report_csv, write_report_csv
@@ -109,3 +110,12 @@ def test_reports_deal_the_lines_of_a_large_store(spark, monkeypatch, report):
     made = store(spark, invoice=[invoice(1, 1, total="1.00")], buyer=[buyer(1)], track=[track(1, genre=1)],
                  genre=[{"genre_id": 1, "name": "Rock"}], invoice_line=[line(i, 1, 1, "0.99") for i in range(5)])
     assert "hashpartitioning(invoice_line_id" in report(made)._jdf.queryExecution().executedPlan().toString().split("REPARTITION_BY_NUM")[0]
+
+
+def test_copies_in_baskets_are_dropped_where_they_were_dealt(spark, monkeypatch):
+    monkeypatch.setattr("encore.sources.store.TASK_LINES", 10)
+    rows = [line(i, i % 4, i % 9, "0.99") for i in range(70)]
+    made = store(spark, invoice=[invoice(i) for i in (0, 1, 2, 2)], invoice_line=rows)
+    items = basket_items(made.basket_lines(), "invoice_id", "track_id")
+    assert items.rdd.getNumPartitions() == 7
+    assert sorted(map(tuple, items.collect())) == sorted({(i % 4, i % 9) for i in range(70) if i % 4 < 3})
