@@ -384,9 +384,8 @@ FROM f GROUP BY genre
 @report
 def track_pairs(store: Store, n: int = 100) -> DataFrame:
     """The ``n`` pairs of tracks most often bought on the same invoice."""
-    lines = store.lines_by_invoice("track_id")
-    on_invoice = lines.join(store.invoices(), "invoice_id", "left_semi").select("invoice_id", "track_id")
-    return top_pairs(on_invoice, "invoice_id", "track_id", n, "track_1", "track_2", "together")
+    # Copies of lines and invoices make no difference to what is in a basket.
+    return top_pairs(store.basket_lines(), "invoice_id", "track_id", n, "track_1", "track_2", "together")
 
 
 TRACK_PAIRS_SQL = f"""

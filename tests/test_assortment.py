@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from encore.operators.joins import lookup_join
 from encore.operators.overlap import most_similar
 from encore.operators.running import running_total
-from encore.plans import assortment, mart
+from encore.plans import assortment, catalog, mart
 from encore.sources.checkpoints import new_folder, replace_table
 from tests.builders import D, buyer, invoice, line, store, track
 
@@ -151,3 +151,11 @@ def test_bundles_equal_brute_force(spark, min_share):
 
 def test_bundles_of_an_empty_store(spark):
     assert assortment.track_bundles(store(spark)).count() == 0
+
+
+def test_track_pairs_do_not_sort_order_lines(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(catalog, "top_pairs", lambda items, *_: seen.append(items) or items)
+    catalog.track_pairs(store(spark, invoice=[invoice(1)], invoice_line=[line(1, 1, 1, "0.99"), line(2, 1, 2, "0.99")]))
+    plan = seen[0]._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan and "Aggregate" not in plan
