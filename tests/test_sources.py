@@ -119,3 +119,11 @@ def test_copies_in_baskets_are_dropped_where_they_were_dealt(spark, monkeypatch)
     items = basket_items(made.basket_lines(), "invoice_id", "track_id")
     assert items.rdd.getNumPartitions() == 7
     assert sorted(map(tuple, items.collect())) == sorted({(i % 4, i % 9) for i in range(70) if i % 4 < 3})
+
+
+def test_a_period_is_cut_without_sorting_order_lines(spark):
+    made = store(spark, invoice=[invoice(1), invoice(2, date="2023-12-31 23:59:59")], invoice_line=[line(1, 1, 1, "0.99"), line(2, 2, 1, "0.99")])
+    cut = quality.period_slice(made)
+    assert [r.invoice_line_id for r in cut.collect()] == [1]
+    plan = quality.period_slice(made)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
