@@ -21,10 +21,11 @@ def wide_lines(store: Store) -> DataFrame:
     """One row per distinct order line, with its sale, buyer, support employee, track, album, artist, genre and media format.
 
     No line is dropped: what a NULL or dangling reference leads to is NULL, and the reference itself stays.  Names are
-    attached to invoices and tracks first, so that each line is joined twice only, however many tables it draws on.
+    attached to tracks first, so that lines are joined to few tables.  They meet their sales while they are narrow, and
+    the long names of tracks and albums only then, so that those never travel with a line.
     """
     rep = store.employee.select(F.col("employee_id").alias("support_rep_id"), full_name().alias("sales_rep"))
-    buyer = lookup_join(store.buyer.select("customer_id", F.col("country").alias("customer_country"), "support_rep_id"), rep, "support_rep_id", "left")
+    buyer = store.buyer.select("customer_id", F.col("country").alias("customer_country"), "support_rep_id")
     sales = lookup_join(store.invoices("invoice_date", "customer_id", "billing_country"), buyer, "customer_id", "left")
 
     tracks = store.track.select("track_id", F.col("name").alias("track"), "album_id", "genre_id", F.col("media_type_id").cast("bigint").alias("media_type_id"))
@@ -34,7 +35,8 @@ def wide_lines(store: Store) -> DataFrame:
 
     lines = store.lines("invoice_id", "track_id", "unit_price", "quantity")
     # Many lines may share a track or name none that exists.  Lines without a reference are spread over all tasks.
-    whole = lookup_join(lookup_join(lines, tracks, "track_id", "left"), sales, "invoice_id", "left")
+    whole = lookup_join(lookup_join(lines, sales, "invoice_id", "left"), tracks, "track_id", "left")
+    whole = lookup_join(whole, rep, "support_rep_id", "left")
     return whole.withColumn("revenue", money(amount())).select(*COLUMNS)
 
 

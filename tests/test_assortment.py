@@ -159,3 +159,15 @@ def test_track_pairs_do_not_sort_order_lines(spark, monkeypatch):
     catalog.track_pairs(store(spark, invoice=[invoice(1)], invoice_line=[line(1, 1, 1, "0.99"), line(2, 1, 2, "0.99")]))
     plan = seen[0]._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin" in plan and "Sort" not in plan and "Aggregate" not in plan
+
+
+def test_names_of_tracks_do_not_travel_with_lines_to_their_sales(spark, monkeypatch):
+    met = []
+
+    def noted(fact, dim, keys, how="inner"):
+        met.append((keys, set(fact.columns)))
+        return lookup_join(fact, dim, keys, how)
+
+    monkeypatch.setattr(mart, "lookup_join", noted)
+    mart.wide_lines(store(spark))
+    assert [columns for key, columns in met if key == "invoice_id"] == [{"invoice_line_id", "invoice_id", "track_id", "unit_price", "quantity"}]
