@@ -7,6 +7,7 @@ import pytest
 from encore.plans import catalog, charts, customers, exports, revenue
 from encore.sources.checkpoints import new_folder
 from encore.sources.store import load_store
+from tests.builders import buyer, invoice, line, store, track
 from tests.oracle import normalise
 
 
@@ -46,3 +47,12 @@ def test_chart_datasets_equal_direct_reports(spark, exported):
     assert set(datasets) == set(direct) == set(exports.CHARTS)
     for name, df in datasets.items():
         assert [tuple(r) for r in df.collect()] == [tuple(r) for r in direct[name].collect()], name
+
+
+@pytest.mark.parametrize("name", ["monthly_revenue"])
+def test_exported_reports_deal_the_lines_of_a_large_store(spark, monkeypatch, name):
+    monkeypatch.setattr("encore.sources.store.TASK_LINES", 1)
+    made = store(spark, invoice=[invoice(1, 1, total="1.00")], buyer=[buyer(1)], track=[track(1, genre=1)], invoice_line=[line(i, 1, 1, "0.99") for i in range(5)])
+    made = made.sharing()  # as an export uses it
+    plan = exports.STANDARD_REPORTS[name][0](made)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(invoice_line_id" in plan.split("REPARTITION_BY_NUM")[0]
