@@ -49,7 +49,7 @@ def test_chart_datasets_equal_direct_reports(spark, exported):
         assert [tuple(r) for r in df.collect()] == [tuple(r) for r in direct[name].collect()], name
 
 
-@pytest.mark.parametrize("name", ["monthly_revenue"])
+@pytest.mark.parametrize("name", ["monthly_revenue", "customer_genre_diversity"])
 def test_exported_reports_deal_the_lines_of_a_large_store(spark, monkeypatch, name):
     monkeypatch.setattr("encore.sources.store.TASK_LINES", 1)
     made = store(spark, invoice=[invoice(1, 1, total="1.00")], buyer=[buyer(1)], track=[track(1, genre=1)], invoice_line=[line(i, 1, 1, "0.99") for i in range(5)])
