@@ -105,26 +105,29 @@ class AttentionModel:
         return chances[places].astype(np.float64) + (self.shares + w["bias"][self.classes])[tokens]
 
 
-def _token_classes(before: np.ndarray, tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    frequent = np.argsort(-counts, kind="stable")[:SINGLES]
+def _singles(counts: np.ndarray) -> np.ndarray:
+    """The class of each of the most frequent tokens, -1 for all others."""
     single = np.full(len(counts), -1)
-    single[frequent] = np.arange(SINGLES)
-    after = np.zeros((len(counts), SINGLES))
-    known = single[before] >= 0
-    np.add.at(after, (tokens[known], single[before[known]]), 1)
-    expected = after.sum(axis=0) + 1
-    classes = SINGLES + ((after + expected / expected.sum()) / expected).argmax(axis=1)
-    return np.where(single >= 0, single, classes)
-
-
-def train(before: np.ndarray, tokens: np.ndarray, lengths: np.ndarray, counts: np.ndarray, *,
-          steps: int = 800, batch: int = 256, seed: int = 0) -> AttentionModel:
-    """Fit the layer to texts that lie one after another; ``counts`` are the corpus counts of all tokens."""
-    classes = _token_classes(before, tokens, counts)
+    single[np.argsort(-counts, kind="stable")[:SINGLES]] = np.arange(min(SINGLES, len(counts)))
+    return single
+
+
+def count_followers(before: np.ndarray, tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """How often each token (row) comes after each of the most frequent tokens (column)."""
+    single = _singles(counts)[before]
+    known = single >= 0
+    return np.bincount(tokens[known] * SINGLES + single[known], minlength=len(counts) * SINGLES).reshape(-1, SINGLES)
+
+
+def new_model(followers: np.ndarray, counts: np.ndarray, seed: int = 0) -> AttentionModel:
+    """An untrained model; ``followers`` and ``counts`` are those of all tokens in the corpus."""
+    single, expected = _singles(counts), followers.sum(axis=0) + 1
+    classes = SINGLES + ((followers + expected / expected.sum()) / expected).argmax(axis=1)
+    classes = np.where(single >= 0, single, classes)
     members = np.bincount(classes, minlength=CLASSES)
     totals = np.bincount(classes, counts, CLASSES)
     shares = np.log((counts + 1) / (totals + members)[classes]).astype(np.float32)
-    own = np.flatnonzero(np.bincount(before, minlength=len(counts)) >= OWN_INPUT)
+    own = np.flatnonzero(counts >= OWN_INPUT)
     inputs = classes.copy()
     inputs[own] = CLASSES + np.arange(len(own))
     random = np.random.default_rng(seed)
@@ -136,24 +139,44 @@ def train(before: np.ndarray, tokens: np.ndarray, lengths: np.ndarray, counts: n
     weights = {"embed": start(CLASSES + len(own), WIDTH, scale=0.3), "place": start(STRIDE, WIDTH), "older": start(WIDTH), "query": start(WIDTH, WIDTH, scale=0.25),
                "key": start(WIDTH, WIDTH, scale=0.25), "value": start(WIDTH, WIDTH, scale=0.25),
                "out": start(2 * WIDTH, CLASSES), "bias": np.log(share).astype(np.float32)}
-    model = AttentionModel(weights, classes, inputs, shares)
-    if not len(tokens):
-        return model
-    places, first = _blocks(lengths)
-    rows, wanted = np.zeros((len(first) + 1, STRIDE), np.int64), np.full((len(first), STRIDE), -1)
-    rows.reshape(-1)[places + STRIDE] = inputs[before]
-    wanted.reshape(-1)[places] = classes[tokens]
-    mean = {k: np.zeros_like(v) for k, v in weights.items()}
-    square = {k: np.zeros_like(v) for k, v in weights.items()}
-    for step in range(1, steps + 1):
-        pick = random.integers(0, len(first), batch)
-        gradients = _gradients(model, rows[pick], rows[pick + 1], first[pick], wanted[pick])
-        rate = 0.01 * (1 - step / (steps + 1))
+    return AttentionModel(weights, classes, inputs, shares)
+
+
+class Trainer:
+    """Changes the weights of a model step by step, so that it predicts the texts it is shown."""
+
+    def __init__(self, model: AttentionModel, rate: float = 0.01, batch: int = 256):
+        self.model, self.rate, self.batch, self.steps = model, rate, batch, 0
+        self.mean = {k: np.zeros_like(v) for k, v in model.weights.items()}
+        self.square = {k: np.zeros_like(v) for k, v in model.weights.items()}
+
+    def show(self, before: np.ndarray, tokens: np.ndarray, lengths: np.ndarray, part: int = 0, parts: int = 1) -> None:
+        """Learn from texts that lie one after another: from all their blocks in random order, or one of ``parts`` equal parts of them."""
+        places, first = _blocks(lengths)
+        rows, wanted = np.zeros((len(first) + 1, STRIDE), np.int32), np.full((len(first), STRIDE), -1, np.int32)
+        rows.reshape(-1)[places + STRIDE] = self.model.inputs[before]
+        wanted.reshape(-1)[places] = self.model.classes[tokens]
+        order = np.random.default_rng(len(first)).permutation(len(first))[part::parts]
+        for i in range(0, len(order), self.batch):
+            pick = order[i:i + self.batch]
+            self._step(_gradients(self.model, rows[pick], rows[pick + 1], first[pick], wanted[pick]))
+
+    def _step(self, gradients: dict[str, np.ndarray]) -> None:
+        self.steps += 1
         for k, g in gradients.items():
-            mean[k] = 0.9 * mean[k] + 0.1 * g
-            square[k] = 0.99 * square[k] + 0.01 * g * g
-            weights[k] -= (rate * (mean[k] / (1 - 0.9 ** step)) / (np.sqrt(square[k] / (1 - 0.99 ** step)) + 1e-8)).astype(np.float32)
-    return model
+            mean, square = self.mean[k], self.square[k]
+            mean += 0.1 * (g - mean)
+            square += 0.01 * (g * g - square)
+            self.model.weights[k] -= (self.rate / (1 - 0.9 ** self.steps) * mean
+                                      / (np.sqrt(square / (1 - 0.99 ** self.steps)) + 1e-8)).astype(np.float32)
+
+
+def train(before: np.ndarray, tokens: np.ndarray, lengths: np.ndarray, counts: np.ndarray, *, steps: int = 800) -> AttentionModel:
+    """A model of texts that lie one after another, shown to it until it has made ``steps`` steps."""
+    trainer = Trainer(new_model(count_followers(before, tokens, counts), counts))
+    while len(tokens) and trainer.steps < steps:
+        trainer.show(before, tokens, lengths)
+    return trainer.model
 
 
 def _gradients(model: AttentionModel, previous: np.ndarray, rows: np.ndarray, first: np.ndarray,
@@ -184,8 +207,12 @@ def _gradients(model: AttentionModel, previous: np.ndarray, rows: np.ndarray, fi
     d_value = np.concatenate([d_value[:, :STRIDE], d_value[:, STRIDE:]])
     d_x = _times(d_key, w["key"].T) + _times(d_value, w["value"].T)
     d_x[n:] += into[..., :WIDTH] + _times(d_query, w["query"].T)
+    # The gradients of equal inputs lie side by side once they are sorted, and are added up there.
+    order = np.argsort(both_rows, axis=None, kind="stable")
+    sorted_rows = both_rows.reshape(-1)[order]
+    starts = np.flatnonzero(np.diff(sorted_rows, prepend=-1))
     embed = np.zeros_like(w["embed"])
-    np.add.at(embed, both_rows, d_x)
+    embed[sorted_rows[starts]] = np.add.reduceat(d_x.reshape(-1, WIDTH)[order], starts)
 
     def outer(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return a.reshape(-1, a.shape[-1]).T @ b.reshape(-1, b.shape[-1])

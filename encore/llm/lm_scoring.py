@@ -2,8 +2,8 @@
 
 Words are runs of characters other than ASCII white space, with A-Z lower-cased; a text ends with one
 more token.  The baseline counts every word of all training documents.  The attention model reads the
-subwords of a public tokenizer, whose corpus counts follow from the word counts; its weights are trained on
-a bounded sample of pieces of documents.  A word's final chance is the mean of what attention gives its subwords
+subwords of a public tokenizer, whose corpus counts follow from the word counts; its weights are trained on all
+training documents, in tasks whose results are averaged after each of a few rounds.  A word's final chance is the mean of what attention gives its subwords
 and of the baseline: the first knows the context, the second the rare words of the whole corpus.
 
 Word counts are looked up without a row for every word of every document: documents are dealt into blocks,
@@ -25,13 +25,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from encore.llm.attention import AttentionModel, train
+from encore.llm.attention import SINGLES, AttentionModel, Trainer, count_followers, new_model
 from encore.llm.tables import id_remainder, read_table
 from encore.sources.checkpoints import cut_lineage
 
-#: Pieces of documents that the attention weights are trained on, chosen by a hash, and the characters of each.
-SAMPLE = 1_500
-PIECE_CHARS = 20_000
+#: Rounds in which the attention weights are trained, each on another part of all text, and the size of the first steps.
+ROUNDS, RATE = 4, 0.01
+#: Steps that a task makes in a round at least, and tokens that it should have for them.
+LEAST_STEPS, TASK_TOKENS = 200, 2_000_000
+#: Weights that travel in one row, and texts that are read at once.
+CUT, AT_ONCE = 10_000, 256
 #: Characters of text in a block, on average.
 BLOCK_CHARS = 12_000_000
 #: Stands for the end of a text among words, which are never empty.
@@ -51,7 +54,8 @@ class Subwords:
     def __init__(self, model: bytes):
         self.model = model
         self.reader = SentencePieceProcessor(model_proto=model)
-        self.start, self.end, self.size = self.reader.bos_id(), self.reader.eos_id(), self.reader.vocab_size()
+        self.end, self.size = self.reader.eos_id(), self.reader.vocab_size()
+        self.number = np.min_scalar_type(self.size)
 
     def __reduce__(self):
         return Subwords, (self.model,)
@@ -63,6 +67,12 @@ class Subwords:
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         return np.fromiter(chain.from_iterable(found), np.int64, int(sizes.sum())), sizes
 
+    def before(self, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The token before each one, for texts that lie one after another; a text begins after the end of another."""
+        before = np.concatenate([[self.end], tokens])[:len(tokens)]
+        before[np.cumsum(lengths) - lengths] = self.end
+        return before
+
 
 class SubwordReader:
     """Turns lists of words into subword sequences; each distinct word is split, and its count looked up, once."""
@@ -88,9 +98,7 @@ class SubwordReader:
         start = (np.cumsum(self.sizes) - self.sizes)[places] - (np.cumsum(size) - size)
         tokens = self.ids[np.repeat(start, size) + np.arange(size.sum())]
         lengths = np.add.reduceat(size, np.cumsum(words) - words) if len(texts) else words
-        before = np.concatenate([[self.subwords.start], tokens])[:len(tokens)]
-        before[np.cumsum(lengths) - lengths] = self.subwords.start
-        return before, tokens, lengths, size, self.times[places]
+        return self.subwords.before(tokens, lengths), tokens, lengths, size, self.times[places]
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -121,20 +129,82 @@ def count_subwords(words: DataFrame, subwords: Subwords) -> np.ndarray:
     return result
 
 
-def train_model(docs: DataFrame, words: DataFrame, subwords: Subwords, sample: int = SAMPLE) -> AttentionModel:
-    """Attention weights from at most ``sample`` pieces of documents, class shares from the counts of all ``words``.
+def spell_texts(docs: DataFrame, subwords: Subwords) -> DataFrame:
+    """The subwords of all texts, some texts in a row: ``tokens`` and ``lengths``, as bytes of numbers."""
+    def spelled(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            reader = SubwordReader(subwords)
+            for i in range(0, len(frame), AT_ONCE):
+                _, tokens, lengths, *_ = reader.read([words_of(t) for t in frame["text"].iloc[i:i + AT_ONCE]])
+                yield pd.DataFrame({"tokens": [tokens.astype(subwords.number).tobytes()], "lengths": [lengths.tobytes()]})
+
+    return docs.select("text").mapInPandas(spelled, "tokens binary, lengths binary")
+
 
-    All pieces of a long text are as likely to be taken as short texts are.
+def _spelled(frames: Iterable[pd.DataFrame], subwords: Subwords) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The previous token and the token, for some texts one after another, and the length of each text."""
+    for frame in frames:
+        for row in frame.itertuples():
+            tokens, lengths = np.frombuffer(row.tokens, subwords.number).astype(np.int64), np.frombuffer(row.lengths, np.int64)
+            yield subwords.before(tokens, lengths), tokens, lengths
+
+
+def _count_followers(texts: DataFrame, subwords: Subwords, counts: np.ndarray) -> np.ndarray:
+    def followers(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((len(counts), SINGLES), np.int64)
+        for before, tokens, _ in _spelled(frames, subwords):
+            total += count_followers(before, tokens, counts)
+        seen = np.flatnonzero(total)
+        yield pd.DataFrame({"pair": seen, "times": total.reshape(-1)[seen]})
+
+    # One row at most for each entry of the vocabulary and each of the few most frequent ones.
+    rows = texts.mapInPandas(followers, "pair int, times bigint").groupBy("pair").agg(F.sum("times").alias("times")).toPandas()
+    result = np.zeros(len(counts) * SINGLES)
+    result[rows["pair"].to_numpy(np.int64)] = rows["times"]
+    return result.reshape(-1, SINGLES)
+
+
+def _improve(texts: DataFrame, subwords: Subwords, model: AttentionModel, turn: int) -> None:
+    """Every task trains the model on a part of its texts; the mean of what they find becomes the model's weights."""
+    def trained(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        trainer, again, shown = Trainer(model, RATE * (1 - turn / ROUNDS)), [], 0
+        for part in _spelled(frames, subwords):
+            if trainer.steps < LEAST_STEPS:
+                again.append(part)
+            trainer.show(*part, turn, ROUNDS)
+            shown += len(part[1])
+        while 0 < trainer.steps < LEAST_STEPS:  # few texts are shown several times
+            for part in again:
+                trainer.show(*part, turn, ROUNDS)
+        if trainer.steps:
+            found = np.concatenate([w.reshape(-1) for w in model.weights.values()])
+            cuts = range(0, len(found), CUT)
+            yield pd.DataFrame({"cut": range(len(cuts)), "shown": shown, "weights": [found[i:i + CUT].tobytes() for i in cuts]})
+
+    def mean(found: pd.DataFrame) -> pd.DataFrame:
+        total = sum(np.frombuffer(w, np.float32) * float(n) for w, n in zip(found["weights"], found["shown"], strict=True))
+        return pd.DataFrame({"cut": found["cut"].iloc[:1], "weights": [(total / found["shown"].sum()).astype(np.float32).tobytes()]})
+
+    cuts = texts.mapInPandas(trained, "cut int, shown bigint, weights binary").groupBy("cut").applyInPandas(mean, "cut int, weights binary")
+    if rows := sorted(cuts.collect()):
+        found, start = np.frombuffer(b"".join(row.weights for row in rows), np.float32), 0
+        for name, old in model.weights.items():
+            model.weights[name] = found[start:start + old.size].reshape(old.shape).copy()
+            start += old.size
+
+
+def train_model(docs: DataFrame, words: DataFrame, subwords: Subwords) -> AttentionModel:
+    """Attention weights from the texts of all ``docs``, class shares from the counts of all their ``words``.
+
+    Each round shows the model another part of the texts.  Tasks train copies of it on their own texts at the same time.
     """
-    docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
-    last = F.floor(F.greatest(F.length("text") - 1, F.lit(0)) / PIECE_CHARS).cast("int")
-    pieces = docs.select("doc_id", F.explode(F.sequence(F.lit(0), last)).alias("piece")).distinct()
-    pieces = pieces.orderBy(F.xxhash64("doc_id", "piece"), "doc_id", "piece").limit(sample)
-    piece = F.substring(F.col("text"), F.col("piece") * PIECE_CHARS + 1, F.lit(PIECE_CHARS))
-    texts = docs.join(F.broadcast(pieces), "doc_id").groupBy("doc_id", "piece").agg(F.max(piece).alias("text"))
-    rows = texts.orderBy("doc_id", "piece").select("text").toPandas()
-    before, tokens, lengths, *_ = SubwordReader(subwords).read([words_of(t) for t in rows["text"]])
-    return train(before, tokens, lengths, count_subwords(words, subwords))
+    counts = count_subwords(words, subwords)
+    texts = cut_lineage(spell_texts(docs, subwords))
+    model = new_model(_count_followers(texts, subwords, counts), counts)
+    texts = texts.coalesce(1 + int(counts.sum()) // TASK_TOKENS)
+    for turn in range(ROUNDS):
+        _improve(texts, subwords, model, turn)
+    return model
 
 
 def score_texts(docs: DataFrame, learn_from: Column, subwords: Subwords) -> DataFrame:
@@ -163,8 +233,8 @@ def score_texts(docs: DataFrame, learn_from: Column, subwords: Subwords) -> Data
 
     def scored(texts: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         reader, rows = SubwordReader(subwords, dict(zip(known["word"], known["times"].tolist(), strict=True))), []
-        for i in range(0, len(texts), 256):
-            words = [words_of(t) for t in texts["text"].iloc[i:i + 256]]
+        for i in range(0, len(texts), AT_ONCE):
+            words = [words_of(t) for t in texts["text"].iloc[i:i + AT_ONCE]]
             sizes = np.fromiter(map(len, words), np.int64, len(words))
             first = np.cumsum(sizes) - sizes
             before, tokens, lengths, parts, seen = reader.read(words)
