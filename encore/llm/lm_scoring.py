@@ -3,8 +3,9 @@
 Words are runs of characters other than ASCII white space, with A-Z lower-cased; a text ends with one
 more token.  The baseline counts every word of all training documents.  The attention model reads the
 subwords of a public tokenizer, whose corpus counts follow from the word counts; its weights are trained on all
-training documents, in tasks whose results are averaged after each of a few rounds.  A word's final chance is the mean of what attention gives its subwords
-and of the baseline: the first knows the context, the second the rare words of the whole corpus.
+training documents, in tasks whose results are averaged after each of a few rounds.  A word's final
+chance is the mean of what attention gives its subwords and of the baseline: the first knows the context, the
+second the rare words of the whole corpus.
 
 Word counts are looked up without a row for every word of every document: documents are dealt into blocks,
 each block asks once for each of its distinct words, and gets the counts back together with its texts.
