@@ -20,6 +20,7 @@ table gives no pieces.  A very long text is tokenised word by word like any othe
 
 from __future__ import annotations
 
+import json
 import os
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
@@ -47,6 +48,8 @@ STEPS = 200
 CHOICE, LOOKED_AT = 64, 5_000
 #: Words whose ids a task remembers, words that it tokenises at once, and characters of text that it cuts into words at once.
 REMEMBERED, AT_ONCE, CHARS = 250_000, 1_000, 1_000_000
+#: Words that the tokenizer gets as one text.
+TOGETHER = 100
 
 _PIECE = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
                     ("ids", pa.binary()), ("part", pa.int32()), ("nth", pa.int64())])
@@ -176,24 +179,47 @@ class WordTokenizer:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
+        suffix, vocabulary = json.loads(definition)["model"].get("end_of_word_suffix"), self.tokenizer.get_vocab()
+        # Which ids end a word, where the tokenizer marks them.
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[id_ for token, id_ in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
     def _encode(self, texts: list[str]) -> Iterator[bytes]:
         for low in range(0, len(texts), AT_ONCE):
             for encoding in self.tokenizer.encode_batch_fast(texts[low:low + AT_ONCE], add_special_tokens=False):
                 yield np.array(encoding.ids, "<u4").tobytes()
 
+    def _encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word with its ids.
+
+        The tokenizer takes long to begin a text, so words of letters alone are given to it many at a time.  Such a word nearly
+        always ends with its only end-of-word token; where the number of these shows otherwise, words are tokenised apart.
+        """
+        apart = [word for word in words if not word.isalpha()]
+        letters = [word for word in words if word.isalpha()]
+        groups = [letters[low:low + TOGETHER] for low in range(0, len(letters), TOGETHER)]
+        for group, ids in zip(groups, self._encode([" ".join(group) for group in groups]), strict=True):
+            ends = 4 * np.flatnonzero(self.last[np.frombuffer(ids, "<u4")]) + 4
+            if len(ends) == len(group):
+                ends = ends.tolist()
+                yield from zip(group, (ids[start:end] for start, end in zip([0, *ends[:-1]], ends, strict=True)), strict=True)
+            else:
+                apart += group
+        yield from zip(apart, self._encode(apart), strict=True)
+
     def ids(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text, four bytes each, lowest byte first."""
         plain = pa.array(["" if "<|" in text else text for text in texts], pa.large_string())
-        # Full stops and the like are tokens of their own, so words are alike with and without them.
-        apart = pc.replace_substring_regex(pc.ascii_lower(plain), r"([a-z0-9])([.,;:!?]+)(\s|$)", r"\1 \2\3")
+        # Punctuation after a letter is a token of its own, so words are alike with and without it.  Not so after an İ: in
+        # lower case it ends with a combining dot.
+        apart = pc.replace_substring_regex(pc.ascii_lower(plain), r"([a-z0-9À-ÖØ-öø-įı-ɏ])([!-&(-/:;=?@\[-`{}~]+)(\s|$)", r"\1 \2\3")
         words = pc.ascii_split_whitespace(apart)
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > REMEMBERED:
             self.known = {}
         new = [word for word in distinct if word not in self.known]
-        self.known.update(zip(new, self._encode(new), strict=True))
+        self.known.update(self._encode_words(new))
         encoded = [self.known[word] for word in distinct]
         codes, ends = coded.indices.to_numpy(), np.cumsum(words.value_lengths().to_numpy())
         start = 0

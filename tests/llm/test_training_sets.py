@@ -159,6 +159,28 @@ def test_words_are_tokenised_as_whole_texts():
         assert got == [plain.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_many_words_are_one_text_for_the_tokenizer(monkeypatch):
+    """Made up: random words, among them some that the tokenizer cuts at a mark which it does not take for a letter."""
+    monkeypatch.setattr("encore.llm.packing.TOGETHER", 10)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    made = random.Random(3)
+    words = ["".join(made.choices("abcdeéñßж", k=9)) for _ in range(500)]
+    texts = [" ".join(words), " ".join(word + made.choice([".", "%%%", "),", "_", "'s", "!<"]) for word in words), "\u0958 İİ İ. İst\u0958 é. e\u0301. x\u0307, 語)"]
+    tokenizer, plain, given = WordTokenizer(definition), Tokenizer.from_str(definition), []
+
+    class Counting:
+        def encode_batch_fast(self, some, **options):
+            given.extend(some)
+            return plain.encode_batch_fast(some, **options)
+
+    tokenizer.tokenizer = Counting()
+    assert [*tokenizer.ids(texts[:1])] == [np.array(plain.encode(texts[0], add_special_tokens=False).ids, "<u4").tobytes()]
+    assert len(given) == 50
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in tokenizer.ids(texts)]
+    assert got == [plain.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_documents_are_read_back_from_sequences(spark):
     made = random.Random(1)
     docs = [(i, " ".join(made.choices(["a", "bee", "song,", "record."], k=made.choice([3, 9, 30, 200])))) for i in range(80)]
