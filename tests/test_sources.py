@@ -112,6 +112,15 @@ def test_reports_deal_the_lines_of_a_large_store(spark, monkeypatch, report):
     assert "hashpartitioning(invoice_line_id" in report(made)._jdf.queryExecution().executedPlan().toString().split("REPARTITION_BY_NUM")[0]
 
 
+@pytest.mark.parametrize("by_buyer", [accounts.favourites])
+def test_lines_of_a_large_store_stay_dealt_where_they_are_grouped_by_buyer(spark, monkeypatch, by_buyer):
+    monkeypatch.setattr("encore.sources.store.TASK_LINES", 5)
+    made = store(spark, invoice=[invoice(i, i % 7) for i in range(20)], buyer=[buyer(i) for i in range(7)], track=[track(1, genre=1)],
+                 genre=[{"genre_id": 1, "name": "Rock"}], invoice_line=[line(i, i % 20, 1, "0.99") for i in range(80)])
+    found = by_buyer(made)
+    assert found.count() == 7 and found.rdd.getNumPartitions() == 16
+
+
 def test_copies_in_baskets_are_dropped_where_they_were_dealt(spark, monkeypatch):
     monkeypatch.setattr("encore.sources.store.TASK_LINES", 10)
     rows = [line(i, i % 4, i % 9, "0.99") for i in range(70)]
