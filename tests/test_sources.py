@@ -112,7 +112,7 @@ def test_reports_deal_the_lines_of_a_large_store(spark, monkeypatch, report):
     assert "hashpartitioning(invoice_line_id" in report(made)._jdf.queryExecution().executedPlan().toString().split("REPARTITION_BY_NUM")[0]
 
 
-@pytest.mark.parametrize("by_buyer", [accounts.favourites])
+@pytest.mark.parametrize("by_buyer", [customers.buyer_genres, accounts.favourites])
 def test_lines_of_a_large_store_stay_dealt_where_they_are_grouped_by_buyer(spark, monkeypatch, by_buyer):
     monkeypatch.setattr("encore.sources.store.TASK_LINES", 5)
     made = store(spark, invoice=[invoice(i, i % 7) for i in range(20)], buyer=[buyer(i) for i in range(7)], track=[track(1, genre=1)],
