@@ -29,7 +29,7 @@ def monthly_revenue(store: Store) -> DataFrame:
     """Line revenue per calendar month, oldest first; months without lines are absent."""
     per_invoice = line_totals(store).select("invoice_id", "revenue")
     invoices = store.invoices("invoice_date")
-    joined = per_invoice.join(invoices, "invoice_id")
+    joined = store.matched(per_invoice, invoices, "invoice_id")
     return (joined.groupBy(month_label().alias("date_month"))
             .agg(money(F.sum("revenue")).alias("revenue"))
             .orderBy("date_month"))

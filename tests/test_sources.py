@@ -121,6 +121,17 @@ def test_lines_of_a_large_store_stay_dealt_where_they_are_grouped_by_buyer(spark
     assert found.count() == 7 and found.rdd.getNumPartitions() == 16
 
 
+@pytest.mark.parametrize("report", [revenue.monthly_revenue])
+def test_a_large_store_joins_line_totals_to_invoices_without_sorting(spark, monkeypatch, report):
+    made = store(spark, invoice=[invoice(i, total="1.00") for i in range(9)], invoice_line=[line(i, i % 8, 1, "0.99") for i in range(40)])
+    expected = report(made).collect()
+    monkeypatch.setattr("encore.sources.store.TASK_LINES", 5)
+    large = report(made.between("2000-01-01", "2100-01-01"))  # a new store, which counts its lines anew
+    assert large.collect() == expected
+    plan = large._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "ShuffledHashJoin [invoice_id" in plan and "hashpartitioning(invoice_id" in plan.split("ShuffledHashJoin [invoice_id")[1]
+
+
 def test_copies_in_baskets_are_dropped_where_they_were_dealt(spark, monkeypatch):
     monkeypatch.setattr("encore.sources.store.TASK_LINES", 10)
     rows = [line(i, i % 4, i % 9, "0.99") for i in range(70)]
