@@ -374,7 +374,7 @@ def basket_size_distribution(store: Store) -> DataFrame:
     """How many invoices hold each number of distinct lines, and their header revenue."""
     per_invoice = line_totals(store).select("invoice_id", "nb_lines")
     invoices = store.invoices("total")
-    sized = invoices.join(per_invoice, "invoice_id", "left").withColumn(
+    sized = store.matched(per_invoice, invoices, "invoice_id", "right").withColumn(
         "nb_lines", F.coalesce("nb_lines", F.lit(0)).cast("long"))
     return (sized.groupBy("nb_lines").agg(F.count(one()).alias("invoices"), money(F.sum("total")).alias("revenue"))
             .orderBy("nb_lines"))

@@ -121,7 +121,7 @@ def test_lines_of_a_large_store_stay_dealt_where_they_are_grouped_by_buyer(spark
     assert found.count() == 7 and found.rdd.getNumPartitions() == 16
 
 
-@pytest.mark.parametrize("report", [revenue.monthly_revenue])
+@pytest.mark.parametrize("report", [revenue.monthly_revenue, revenue.basket_size_distribution])
 def test_a_large_store_joins_line_totals_to_invoices_without_sorting(spark, monkeypatch, report):
     made = store(spark, invoice=[invoice(i, total="1.00") for i in range(9)], invoice_line=[line(i, i % 8, 1, "0.99") for i in range(40)])
     expected = report(made).collect()
